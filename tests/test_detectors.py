@@ -16,3 +16,33 @@ def test_threshold_alerts_match_reference(spark, medium_dir):
     df = detectors.threshold_alerts(spark, medium_dir)
     n = assert_same_rows(df, medium_dir, detectors_sql.THRESHOLD_ALERTS_SQL)
     assert n > 0
+
+
+def test_window_deltas_match_reference(spark, medium_dir):
+    df = detectors.window_deltas(spark, medium_dir)
+    assert assert_same_rows(df, medium_dir, detectors_sql.WINDOW_DELTAS_SQL) > 0
+
+
+def test_rise_alerts_match_reference(spark, medium_dir):
+    df = detectors.rise_alerts(spark, medium_dir)
+    assert assert_same_rows(df, medium_dir, detectors_sql.RISE_ALERTS_SQL) > 0
+
+
+def test_timeout_alerts_match_reference(spark, medium_dir):
+    df = detectors.timeout_alerts(spark, medium_dir)
+    assert assert_same_rows(df, medium_dir, detectors_sql.TIMEOUT_ALERTS_SQL) > 0
+
+
+def test_timeout_alerts_deadline_match_reference(spark, medium_dir):
+    df = detectors.timeout_alerts_deadline(spark, medium_dir)
+    assert assert_same_rows(df, medium_dir, detectors_sql.TIMEOUT_ALERTS_DEADLINE_SQL) > 0
+
+
+def test_timeout_digest_matches_reference(spark, medium_dir):
+    df = detectors.timeout_digest(spark, medium_dir)
+    assert assert_same_rows(df, medium_dir, detectors_sql.TIMEOUT_DIGEST_SQL) > 0
+
+
+def test_sensor_last_seen_matches_reference(spark, medium_dir):
+    df = detectors.sensor_last_seen(spark, medium_dir)
+    assert assert_same_rows(df, medium_dir, detectors_sql.SENSOR_LAST_SEEN_SQL) > 0

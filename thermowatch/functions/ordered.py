@@ -25,17 +25,26 @@ from thermowatch.functions.time import segment_of
 DEFAULT_SEGMENT_SECONDS = 86_400
 
 
+def time_segment(col: str, seconds: int = DEFAULT_SEGMENT_SECONDS) -> Column:
+    """Segment index of a timestamp column (fixed-length UTC segments)."""
+    return segment_of(F.col(col), seconds)
+
+
+def number_segment(col: str, width: int) -> Column:
+    """Segment index of a numeric column (e.g. epoch seconds)."""
+    return F.floor(F.col(col) / F.lit(width))
+
+
 def carry(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     value: Column,
     out: str,
-    time_col: str,
+    segment: Column,
     *,
     inclusive: bool = False,
     forward: bool = False,
-    segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
     distinct_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add column ``out``: the nearest non-null ``value`` of the same key.
@@ -43,8 +52,8 @@ def carry(
     With ``forward=False`` it is the latest non-null value among rows ordered
     before this one by ``order`` (``inclusive`` also counts the row itself);
     with ``forward=True`` the earliest non-null value among rows after it.
-    ``time_col`` must be the leading column of ``order``; it defines the
-    segments. ``distinct_on`` drops identical copies of rows (same key and
+    ``segment`` must not decrease along ``order`` within a key, e.g. the day
+    of the leading time column (see ``time_segment``). ``distinct_on`` drops identical copies of rows (same key and
     those columns) inside the same shuffle.
     """
     seg = "_carry_seg"
@@ -55,7 +64,7 @@ def carry(
     part = [key, seg]
     data = (
         df.withColumn(key, F.struct(*[F.col(c) for c in keys]))
-        .withColumn(seg, segment_of(F.col(time_col), segment_seconds))
+        .withColumn(seg, segment)
         .withColumn(val, value)
     )
     data = data.repartition(*[F.col(c) for c in part])

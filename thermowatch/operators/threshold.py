@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermowatch.functions.ordered import DEFAULT_SEGMENT_SECONDS, carry
+from thermowatch.functions.ordered import DEFAULT_SEGMENT_SECONDS, carry, time_segment
 
 KEY = ["service", "service_path", "entity_id"]
 ORDER = ["ts", "seq", "pos"]
@@ -58,8 +58,7 @@ def with_bands(
         ORDER,
         F.col("band"),
         "prev_band",
-        "ts",
-        segment_seconds=segment_seconds,
+        time_segment("ts", segment_seconds),
         distinct_on=["seq", "pos"] if drop_copies else None,
     )
     return carried.withColumn("prev_band", F.coalesce(F.col("prev_band"), F.lit("normal")))

@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermowatch.operators import alerts as al
 from thermowatch.operators import readings as rd
+from thermowatch.operators import rise as rs
 from thermowatch.operators import threshold as th
+from thermowatch.operators import timeout as to
 from thermowatch.plans import inputs
 from thermowatch.sources import notifications as nt
+from thermowatch.sources.tables import read_table
 
 
 def entity_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +47,7 @@ def tenant_readings(
     service_path: str = "/rooms",
 ) -> DataFrame:
     """Readings of one tenant; the filter is applied before parsing."""
-    raw = inputs.read_table(spark, tables_dir, "notifications")
+    raw = read_table(spark, tables_dir, "notifications")
     scoped = rd.in_scope(raw, service, service_path)
     entities = nt.entities_from_raw(scoped, inputs.TEMPERATURE)
     return rd.extract_readings(entities).dropDuplicates(["seq", "pos"])
@@ -53,3 +57,49 @@ def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Band-change alerts per sensor (hot at or above 60, cold at or below 15)."""
     readings = inputs.readings_with_copies(spark, tables_dir)
     return th.threshold_alerts(readings, 15.0, 60.0, drop_copies=True)
+
+
+def window_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last reading per sensor and 20 s window sliding every 10 s."""
+    return rs.window_deltas(inputs.readings(spark, tables_dir), "20 seconds", "10 seconds")
+
+
+def rise_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts when a sensor starts or stops warming by at least 3 in a window."""
+    return rs.rise_alerts(window_deltas(spark, tables_dir), 3.0)
+
+
+def timeout_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silence and return alerts on the arrival clock, timeout 10 s."""
+    return to.timeout_alerts(inputs.heartbeats(spark, tables_dir), 10)
+
+
+def timeout_alerts_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silence alerts on a per-sensor deadline, timeout 10 s."""
+    return to.timeout_alerts_deadline(inputs.heartbeats(spark, tables_dir), 10)
+
+
+def timeout_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One message per arrival that caused timeout or recovery lines."""
+    digest = to.timeout_digest(timeout_alerts(spark, tables_dir))
+    return digest.select("service", "service_path", "ts", "seq", "message", "n_lines")
+
+
+def sensor_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest arrival of each sensor in whole seconds."""
+    return to.last_seen(inputs.heartbeats(spark, tables_dir))
+
+
+def sensor_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each silence of a sensor: last heartbeat, noticed at, returned at."""
+    return to.sensor_downtime(inputs.heartbeats(spark, tables_dir), 10)
+
+
+def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All alerts of the three detectors with their rendered messages."""
+    merged = al.merge_alerts(
+        threshold_alerts(spark, tables_dir),
+        rise_alerts(spark, tables_dir),
+        timeout_alerts(spark, tables_dir),
+    )
+    return al.render_messages(merged)

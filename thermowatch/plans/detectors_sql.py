@@ -82,3 +82,135 @@ SELECT service, service_path, entity_id, ts, seq, 'threshold' AS detector,
 FROM p WHERE band <> prev
 """
 )
+
+# Windows of 20 s every 10 s: a reading at second s lies in the windows
+# starting at floor(s / 10) * 10 and 10 s before that.
+WINDOW_DELTAS_CTE = (
+    READINGS_SQL
+    + r""",
+ww AS (
+  SELECT r.*, to_timestamp(
+           (floor(epoch_us(ts) / 10000000) * 10 - k * 10)) AS window_start
+  FROM readings r, (SELECT unnest([0, 1]) AS k) ks
+),
+window_deltas AS (
+  SELECT service, service_path, entity_id, window_start,
+         window_start + INTERVAL 20 SECOND AS window_end,
+         arg_min(value, (ts, seq, pos)) AS first_value,
+         arg_max(value, (ts, seq, pos)) AS last_value,
+         count(*) AS n_readings,
+         CAST(arg_max(value, (ts, seq, pos)) - arg_min(value, (ts, seq, pos)) AS FLOAT) AS delta
+  FROM ww
+  GROUP BY service, service_path, entity_id, window_start
+)
+"""
+)
+
+WINDOW_DELTAS_SQL = WINDOW_DELTAS_CTE + "SELECT * FROM window_deltas"
+
+RISE_ALERTS_SQL = (
+    WINDOW_DELTAS_CTE
+    + r""",
+lr AS (
+  SELECT *, delta >= CAST(3 AS FLOAT) AS rising,
+         coalesce(lag(delta >= CAST(3 AS FLOAT)) OVER (
+           PARTITION BY service, service_path, entity_id ORDER BY window_start), false) AS was
+  FROM window_deltas
+)
+SELECT service, service_path, entity_id, window_end AS ts, 'rise' AS detector,
+       CASE WHEN rising THEN 'rising' ELSE 'rising_cleared' END AS kind
+FROM lr WHERE rising <> was
+"""
+)
+
+HEARTBEATS_SQL = (
+    "WITH "
+    + PARSED_NOTIFICATIONS_SQL
+    + r""",
+heartbeats AS (
+  SELECT service, service_path, entity_id, ts, seq, pos,
+         CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS sec
+  FROM ent
+)
+"""
+)
+
+# The arrival clock with DuckDB's ASOF join: the first heartbeat of the
+# tenant at or after second sec(h) + 11.
+TIMEOUT_ALERTS_SQL = (
+    HEARTBEATS_SQL
+    + r""",
+nx AS (
+  SELECT *, lead(ts) OVER w AS n_ts, lead(seq) OVER w AS n_seq, lead(pos) OVER w AS n_pos
+  FROM heartbeats
+  WINDOW w AS (PARTITION BY service, service_path, entity_id ORDER BY ts, seq, pos)
+),
+firsts AS (
+  SELECT service, service_path, sec, arg_min(ts, (ts, seq, pos)) AS a_ts,
+         arg_min(seq, (ts, seq, pos)) AS a_seq, arg_min(pos, (ts, seq, pos)) AS a_pos
+  FROM heartbeats GROUP BY service, service_path, sec
+),
+tg AS (SELECT *, sec + 11 AS target FROM nx),
+ep AS (
+  SELECT tg.*, f.a_ts, f.a_seq, f.a_pos
+  FROM tg ASOF JOIN firsts f
+    ON tg.service = f.service AND tg.service_path = f.service_path AND f.sec >= tg.target
+),
+fired AS (
+  SELECT * FROM ep
+  WHERE n_ts IS NULL OR (a_ts, a_seq, a_pos) < (n_ts, n_seq, n_pos)
+)
+SELECT service, service_path, entity_id, a_ts AS ts, a_seq AS seq,
+       'timeout' AS detector, 'timeout' AS kind FROM fired
+UNION ALL
+SELECT service, service_path, entity_id, n_ts, n_seq, 'timeout', 'recovered'
+FROM fired WHERE n_ts IS NOT NULL
+"""
+)
+
+TIMEOUT_ALERTS_DEADLINE_SQL = (
+    HEARTBEATS_SQL
+    + r""",
+nx AS (
+  SELECT *, lead(ts) OVER w AS n_ts, lead(seq) OVER w AS n_seq, lead(sec) OVER w AS n_sec
+  FROM heartbeats
+  WINDOW w AS (PARTITION BY service, service_path, entity_id ORDER BY ts, seq, pos)
+),
+fired AS (
+  SELECT *, sec + 11 AS d FROM nx
+  WHERE (n_sec IS NOT NULL AND n_sec >= sec + 11)
+     OR (n_sec IS NULL AND sec + 11 <= (SELECT max(sec) FROM heartbeats))
+)
+SELECT service, service_path, entity_id, to_timestamp(d) AS ts, CAST(NULL AS BIGINT) AS seq,
+       'timeout' AS kind FROM fired
+UNION ALL
+SELECT service, service_path, entity_id, n_ts, n_seq, 'recovered' FROM fired WHERE n_ts IS NOT NULL
+"""
+)
+
+TIMEOUT_DIGEST_SQL = (
+    "WITH ta AS ("
+    + TIMEOUT_ALERTS_SQL
+    + r"""),
+ln AS (
+  SELECT service, service_path, ts, seq, entity_id,
+         entity_id || ': ' || CASE WHEN kind = 'timeout'
+           THEN 'timeout! please check if the sensor is still working!'
+           ELSE 'Sensor is working again!' END AS line
+  FROM ta
+)
+SELECT service, service_path, ts, seq,
+       string_agg(line, chr(10) ORDER BY entity_id COLLATE "C", line COLLATE "C") AS message,
+       CAST(count(*) AS INTEGER) AS n_lines
+FROM ln GROUP BY service, service_path, ts, seq
+"""
+)
+
+SENSOR_LAST_SEEN_SQL = (
+    HEARTBEATS_SQL
+    + r"""
+SELECT service, service_path, entity_id, max(sec) AS last_sec, max(ts) AS last_ts,
+       count(*) AS n_heartbeats
+FROM heartbeats GROUP BY service, service_path, entity_id
+"""
+)
