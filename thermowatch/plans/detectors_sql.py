@@ -214,3 +214,27 @@ SELECT service, service_path, entity_id, max(sec) AS last_sec, max(ts) AS last_t
 FROM heartbeats GROUP BY service, service_path, entity_id
 """
 )
+
+HEARTBEATS_QUERY_SQL = HEARTBEATS_SQL + "SELECT * FROM heartbeats"
+
+READING_REJECTS_SQL = (
+    READINGS_SQL
+    + r"""
+SELECT service, service_path, entity_id, ts, seq, pos, raw_text AS raw_value,
+       CASE WHEN raw_text IS NULL THEN 'missing'
+            WHEN value IS NULL THEN 'not_numeric'
+            ELSE 'not_finite' END AS reason
+FROM c WHERE value IS NULL OR NOT isfinite(value)
+"""
+)
+
+TENANT_READINGS_SQL = (
+    READINGS_SQL
+    + "SELECT * FROM readings WHERE service = 'campus_east' AND service_path = '/rooms'"
+)
+
+SENSOR_DOWNTIME_SQL = TIMEOUT_ALERTS_SQL.split("SELECT service, service_path, entity_id, a_ts AS ts")[0] + r"""
+SELECT service, service_path, entity_id, ts AS last_ts, a_ts AS noticed_at, n_ts AS recovered_at,
+       CAST(floor(epoch_us(n_ts) / 1000000) AS BIGINT) - sec AS silent_seconds
+FROM fired
+"""
