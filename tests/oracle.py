@@ -44,9 +44,9 @@ def _norm(value):
         return ("f", float(f"{value:.6g}"))
     if isinstance(value, dict):
         return ("map", tuple(sorted((k, _norm(v)) for k, v in value.items())))
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
     if hasattr(value, "asDict"):
+        return _norm(value.asDict())
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value
 

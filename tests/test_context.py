@@ -31,3 +31,15 @@ def test_context_queries_on_odd_tables(spark, query, sql):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     df = getattr(context, query)(spark, odd)
     assert assert_same_rows(df, odd, getattr(context_sql, sql)) > 0
+
+
+def test_entity_listing_matches_reference(spark, medium_dir):
+    df = context.entity_listing(spark, medium_dir)
+    assert assert_same_rows(df, medium_dir, context_sql.ENTITY_LISTING_SQL) > 0
+
+
+def test_unregistered_reporters_match_reference(spark, medium_dir):
+    from thermowatch.plans import reports
+
+    df = reports.unregistered_reporters(spark, medium_dir)
+    assert_same_rows(df, medium_dir, context_sql.UNREGISTERED_REPORTERS_SQL)

@@ -102,3 +102,35 @@ def carry(
         *[F.col(c) for c in df.columns],
         F.coalesce(F.col("_carry_within"), F.col("_carry_before")).alias(out),
     )
+
+
+def running_max_before(
+    df: DataFrame,
+    order_col: str,
+    value: Column,
+    out: str,
+    segment_width: int = 1_000_000,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows with a smaller ``order_col``.
+
+    The order spans the whole table (no key), so it is cut into segments of
+    ``segment_width`` consecutive order values: each segment takes a running
+    maximum of its own rows, and a prefix maximum over the per-segment
+    maxima (one row per segment) supplies what came before it.
+    """
+    seg = "_rmax_seg"
+    data = df.withColumn(seg, F.floor(F.col(order_col) / F.lit(segment_width))).withColumn(
+        "_rmax_val", value
+    )
+    w = (
+        Window.partitionBy(seg)
+        .orderBy(F.col(order_col))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    within = data.withColumn("_rmax_within", F.max("_rmax_val").over(w))
+    per_segment = data.groupBy(seg).agg(F.max("_rmax_val").alias("_rmax_seg_max"))
+    prefix_w = Window.orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_segment.select(seg, F.max("_rmax_seg_max").over(prefix_w).alias("_rmax_before"))
+    joined = within.join(prefix, seg, "left")
+    best = F.greatest(F.col("_rmax_within"), F.col("_rmax_before"))
+    return joined.select(*[F.col(c) for c in df.columns], best.alias(out))

@@ -31,6 +31,17 @@ def _is_finite(value: Column) -> Column:
     return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")).cast("float"))
 
 
+def reading_reason(raw_text: Column) -> Column:
+    """Why a value text gives no reading: ``missing``, ``not_numeric``,
+    ``not_finite``; null for a usable reading."""
+    number = strip_ws(raw_text).try_cast("float")
+    return (
+        F.when(raw_text.isNull(), F.lit("missing"))
+        .when(number.isNull(), F.lit("not_numeric"))
+        .when(~_is_finite(number), F.lit("not_finite"))
+    )
+
+
 def classify_readings(entities: DataFrame, attr: str = "temperature") -> DataFrame:
     """Every entity row with its reading or the reason it has none.
 
@@ -43,11 +54,7 @@ def classify_readings(entities: DataFrame, attr: str = "temperature") -> DataFra
     raw_text = attribute["value"]
     trimmed = strip_ws(raw_text)
     number = trimmed.try_cast("float")
-    reason = (
-        F.when(raw_text.isNull(), F.lit("missing"))
-        .when(number.isNull(), F.lit("not_numeric"))
-        .when(~_is_finite(number), F.lit("not_finite"))
-    )
+    reason = reading_reason(raw_text)
     return entities.select(
         "service",
         "service_path",

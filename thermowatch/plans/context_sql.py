@@ -140,3 +140,40 @@ WHERE entity_id IN ('R0000000', 'R0000001', 'r0000001', 'R9999999')
 GROUP BY service, service_path, entity_id
 """
 )
+
+UNREGISTERED_REPORTERS_SQL = (
+    WRITES_CTE
+    + r"""
+SELECT service, service_path, entity_id, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) AS n_heartbeats
+FROM ent e
+WHERE NOT EXISTS (SELECT 1 FROM created c WHERE c.service = e.service
+                  AND c.service_path = e.service_path AND c.entity_id = e.entity_id)
+GROUP BY service, service_path, entity_id
+"""
+)
+
+ENTITY_LISTING_SQL = (
+    WRITES_CTE
+    + r""",
+cur AS ("""
+    + _state_of("allw")
+    + r"""),
+ev AS (
+  SELECT service, service_path, entity_id, entity_type, ts, 0 AS rnk, seq, 0 AS pos FROM holding
+  UNION ALL
+  SELECT service, service_path, entity_id, ent ->> '$.type', ts, 1, seq, pos FROM ent
+),
+types AS (
+  SELECT service, service_path, entity_id,
+         arg_max({'t': entity_type}, (ts, rnk, seq, pos)).t AS entity_type
+  FROM ev GROUP BY ALL
+)
+SELECT c.service, c.service_path, c.entity_id, t.entity_type,
+       map(list(attr_name ORDER BY attr_name),
+           list({'type': attr_type, 'value': attr_value} ORDER BY attr_name)) AS attrs,
+       max(c.ts) AS updated_at
+FROM cur c LEFT JOIN types t USING (service, service_path, entity_id)
+GROUP BY c.service, c.service_path, c.entity_id, t.entity_type
+"""
+)

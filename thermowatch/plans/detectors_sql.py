@@ -238,3 +238,57 @@ SELECT service, service_path, entity_id, ts AS last_ts, a_ts AS noticed_at, n_ts
        CAST(floor(epoch_us(n_ts) / 1000000) AS BIGINT) - sec AS silent_seconds
 FROM fired
 """
+
+LATE_NOTIFICATIONS_SQL = r"""
+WITH n AS (SELECT DISTINCT seq, ts, service, service_path FROM notifications),
+m AS (
+  SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM n
+)
+SELECT seq, ts, service, service_path, mark,
+       (epoch_us(mark) - epoch_us(ts)) / 1000000.0 AS lag_seconds
+FROM m WHERE ts < mark - INTERVAL 30 MINUTE
+"""
+
+DUPLICATE_DELIVERIES_SQL = r"""
+SELECT seq, count(*) AS copies, count(DISTINCT (ts, service, service_path, body)) = 1 AS identical
+FROM notifications GROUP BY seq HAVING count(*) > 1
+"""
+
+INGEST_QUALITY_HOURLY_SQL = (
+    READINGS_SQL
+    + r""",
+dn AS (SELECT DISTINCT seq, ts, service, service_path, body FROM notifications),
+per_n AS (
+  SELECT dn.seq, dn.ts, dn.service, dn.service_path,
+         q.seq IS NULL AS bad,
+         coalesce((SELECT count(*) FROM ent WHERE ent.seq = dn.seq), 0) AS n_entities,
+         coalesce((SELECT count(*) FROM readings r WHERE r.seq = dn.seq), 0) AS n_readings
+  FROM dn LEFT JOIN q ON q.seq = dn.seq
+)
+SELECT service, service_path, time_bucket(INTERVAL 1 HOUR, ts) AS hour,
+       count(*) AS n_notifications, sum(CASE WHEN bad THEN 1 ELSE 0 END) AS n_bad_bodies,
+       sum(n_entities) AS n_entities, sum(n_readings) AS n_readings,
+       sum(n_entities - n_readings) AS n_rejected
+FROM per_n GROUP BY service, service_path, hour
+"""
+)
+
+ALERT_COUNTS_DAILY_SQL = (
+    "WITH th AS ("
+    + THRESHOLD_ALERTS_SQL
+    + "), ri AS ("
+    + RISE_ALERTS_SQL
+    + "), ta AS ("
+    + TIMEOUT_ALERTS_SQL
+    + r"""),
+al AS (
+  SELECT service, service_path, entity_id, ts, detector, kind FROM th
+  UNION ALL SELECT service, service_path, entity_id, ts, detector, kind FROM ri
+  UNION ALL SELECT service, service_path, entity_id, ts, detector, kind FROM ta
+)
+SELECT service, service_path, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, detector, kind,
+       count(*) AS n_alerts, count(DISTINCT entity_id) AS n_entities
+FROM al GROUP BY ALL
+"""
+)
