@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermowatch.functions.text import strip_ws
+from thermowatch.functions.text import parse_attribute, strip_ws
 from thermowatch.functions.time import epoch_seconds
 
 READING_COLUMNS = [
@@ -112,3 +112,60 @@ def heartbeats(entities: DataFrame) -> DataFrame:
 def in_scope(df: DataFrame, service: str, service_path: str) -> DataFrame:
     """Rows of one tenant only (exact comparison)."""
     return df.where((F.col("service") == service) & (F.col("service_path") == service_path))
+
+
+INTAKE_COLUMNS = [
+    "seq",
+    "ts",
+    "service",
+    "service_path",
+    "pos",
+    "entity_id",
+    "raw_text",
+    "raw_value",
+    "value",
+    "reason",
+    "body",
+]
+
+
+def classify_notifications(parsed: DataFrame, attr: str = "temperature") -> DataFrame:
+    """One pass over parsed notifications: every entity with its reading or
+    reject reason, and one row per unreadable body (``pos`` null, ``body``
+    kept, reason ``not_a_json_object`` or ``no_data_array``).
+
+    ``parsed`` comes from ``parse_notifications`` (attributes may be pruned
+    to ``attr``). Both kinds of row come out of a single generator, so the
+    body is parsed once for readings, rejects and quarantine.
+    """
+    def entity_row(e, i):
+        raw_text = parse_attribute(e[attr])["value"]
+        trimmed = strip_ws(raw_text)
+        return F.struct(
+            i.cast("int").alias("pos"),
+            e["id"].alias("entity_id"),
+            raw_text.alias("raw_text"),
+            trimmed.alias("raw_value"),
+            trimmed.try_cast("float").alias("value"),
+            reading_reason(raw_text).alias("reason"),
+            F.lit(None).cast("string").alias("body"),
+        )
+
+    bad_reason = F.when(F.json_object_keys("body").isNull(), F.lit("not_a_json_object")).otherwise(
+        F.lit("no_data_array")
+    )
+    bad_row = F.array(
+        F.struct(
+            F.lit(None).cast("int").alias("pos"),
+            F.lit(None).cast("string").alias("entity_id"),
+            F.lit(None).cast("string").alias("raw_text"),
+            F.lit(None).cast("string").alias("raw_value"),
+            F.lit(None).cast("float").alias("value"),
+            bad_reason.alias("reason"),
+            F.col("body").alias("body"),
+        )
+    )
+    rows = F.when(F.col("parsed"), F.transform("data", entity_row)).otherwise(bad_row)
+    return parsed.select("seq", "ts", "service", "service_path", F.inline(rows)).select(
+        *INTAKE_COLUMNS
+    )

@@ -124,3 +124,52 @@ FROM holding
 )
 
 DEVICE_ATTRIBUTE_MAP_SQL = REQUESTS_CTE + "SELECT * FROM first_aliases"
+
+MEASURE_UPDATES_SQL = (
+    "WITH ru AS ("
+    + RESOLVED_MEASURE_UPDATES_SQL
+    + "), su AS ("
+    + STATIC_ATTRIBUTE_UPDATES_SQL
+    + r""")
+SELECT seq, pos, ts, service, service_path, device_id, entity_id, entity_type, attr_name,
+       attr_type, attr_value FROM ru
+UNION ALL
+SELECT seq, CAST(NULL AS INTEGER), ts, service, service_path, device_id, entity_id, entity_type,
+       attr_name, attr_type, attr_value FROM su
+"""
+)
+
+MEASURE_ALERT_JOB_SQL = (
+    "WITH ru AS ("
+    + RESOLVED_MEASURE_UPDATES_SQL
+    + r"""),
+r AS (
+  SELECT service, service_path, entity_id, ts, seq, pos, attr_value AS raw_value,
+         TRY_CAST(attr_value AS FLOAT) AS value
+  FROM ru WHERE attr_name = 'temperature'
+),
+ok AS (SELECT * FROM r WHERE value IS NOT NULL AND isfinite(value)),
+b AS (
+  SELECT *, CASE WHEN value >= CAST(60 AS FLOAT) THEN 'hot'
+                 WHEN value <= CAST(15 AS FLOAT) THEN 'cold' ELSE 'normal' END AS band
+  FROM ok
+),
+p AS (
+  SELECT *, coalesce(lag(band) OVER (PARTITION BY service, service_path, entity_id
+                                     ORDER BY ts, seq, pos), 'normal') AS prev
+  FROM b
+),
+k AS (
+  SELECT *, CASE WHEN band = 'hot' THEN 'fire' WHEN band = 'cold' THEN 'cold'
+                 WHEN prev = 'hot' THEN 'fire_cleared' ELSE 'cold_cleared' END AS kind
+  FROM p WHERE band <> prev
+)
+SELECT service, service_path, entity_id, ts, seq, kind, raw_value,
+       entity_id || ': ' || CASE kind
+         WHEN 'fire' THEN 'Room on fire! Temperature: ' || raw_value || '°C'
+         WHEN 'cold' THEN 'Room is too cold! Temperature: ' || raw_value || '°C'
+         WHEN 'fire_cleared' THEN 'Room no longer on fire! Temperature: ' || raw_value || '°C'
+         ELSE 'Room is no longer too cold! Temperature: ' || raw_value || '°C' END AS message
+FROM k
+"""
+)

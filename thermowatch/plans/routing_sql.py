@@ -53,3 +53,14 @@ SELECT seq, ts, service, service_path, pos, entity_id, entity_type, attr_name, a
 FROM notified
 """
 )
+
+NOTIFICATION_INTAKE_SQL = (
+    WRITES_CTE
+    + r"""
+SELECT e.seq, e.ts, e.service, e.service_path, e.pos, q.body ->> '$.subscriptionId' AS subscription_id,
+       e.entity_id, e.ent ->> '$.type' AS entity_type,
+       CAST((SELECT count(*) FROM notified nf WHERE nf.seq = e.seq AND nf.pos = e.pos) AS INTEGER)
+         AS n_attrs
+FROM ent e JOIN q ON q.seq = e.seq
+"""
+)

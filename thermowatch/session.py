@@ -56,7 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; jobs need a shared folder for "
             "their output, state and checkpoints"
         )
-    return root.rstrip("/")
+    return root.rstrip("/").removeprefix("file:")
 
 
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
