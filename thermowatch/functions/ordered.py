@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermowatch.functions.time import segment_of
 
@@ -69,7 +70,7 @@ def carry(
     )
     data = data.repartition(*[F.col(c) for c in part])
     if distinct_on:
-        data = data.dropDuplicates(part + list(distinct_on))
+        data = drop_copies(data, part + list(distinct_on))
 
     order_cols = [F.col(c) for c in order]
     if forward:
@@ -134,3 +135,27 @@ def running_max_before(
     joined = within.join(prefix, seg, "left")
     best = F.greatest(F.col("_rmax_within"), F.col("_rmax_before"))
     return joined.select(*[F.col(c) for c in df.columns], best.alias(out))
+
+
+def _has_map(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.MapType):
+        return True
+    if isinstance(data_type, T.StructType):
+        return any(_has_map(f.dataType) for f in data_type.fields)
+    if isinstance(data_type, T.ArrayType):
+        return _has_map(data_type.elementType)
+    return False
+
+
+def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop repeated deliveries: rows equal in ``key`` that are identical copies.
+
+    A landed row and every row derived from it are equal in all columns to
+    those of its copies, so a plain ``distinct`` removes them. It aggregates
+    on hashed keys alone, where ``dropDuplicates(key)`` needs sorted
+    ``first()`` buffers for string columns. Map columns cannot be compared,
+    so frames holding one keep ``dropDuplicates`` on the key.
+    """
+    if _has_map(df.schema):
+        return df.dropDuplicates(list(key))
+    return df.distinct()

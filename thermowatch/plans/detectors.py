@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermowatch.functions.ordered import drop_copies
 from thermowatch.operators import alerts as al
 from thermowatch.operators import readings as rd
 from thermowatch.operators import rise as rs
@@ -21,7 +22,7 @@ from thermowatch.sources.tables import read_table
 def entity_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per attribute of every entity of every distinct notification."""
     entities = inputs.notification_entities(spark, tables_dir)
-    return nt.attribute_rows(entities).dropDuplicates(["seq", "pos", "attr_name"])
+    return drop_copies(nt.attribute_rows(entities), ["seq", "pos", "attr_name"])
 
 
 def extract_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def extract_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entities without a usable temperature, with the reason."""
     classified = inputs.classified_readings(spark, tables_dir)
-    return rd.rejects_from_classified(classified).dropDuplicates(["seq", "pos"])
+    return drop_copies(rd.rejects_from_classified(classified), ["seq", "pos"])
 
 
 def heartbeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def tenant_readings(
     raw = read_table(spark, tables_dir, "notifications")
     scoped = rd.in_scope(raw, service, service_path)
     entities = nt.entities_from_raw(scoped, inputs.TEMPERATURE)
-    return rd.extract_readings(entities).dropDuplicates(["seq", "pos"])
+    return drop_copies(rd.extract_readings(entities), ["seq", "pos"])
 
 
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermowatch.functions.ordered import drop_copies
 from thermowatch.operators import readings as rd
 from thermowatch.sources import notifications as nt
 from thermowatch.sources.tables import read_table
@@ -29,7 +30,7 @@ def distinct_entities(
     spark: SparkSession, tables_dir: str, attributes: Sequence[str] | None = None
 ) -> DataFrame:
     """Entity rows with repeated deliveries dropped (one row per seq and pos)."""
-    return notification_entities(spark, tables_dir, attributes).dropDuplicates(["seq", "pos"])
+    return drop_copies(notification_entities(spark, tables_dir, attributes), ["seq", "pos"])
 
 
 def classified_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def classified_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct usable temperature readings."""
-    return rd.readings_from_classified(classified_readings(spark, tables_dir)).dropDuplicates(
-        ["seq", "pos"]
+    return drop_copies(
+        rd.readings_from_classified(classified_readings(spark, tables_dir)), ["seq", "pos"]
     )
 
 
@@ -53,4 +54,4 @@ def readings_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heartbeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct heartbeats (entity occurrences of parsed notifications)."""
     entities = notification_entities(spark, tables_dir, ())
-    return rd.heartbeats(entities).dropDuplicates(["seq", "pos"])
+    return drop_copies(rd.heartbeats(entities), ["seq", "pos"])

@@ -59,13 +59,16 @@ def parse_notifications(raw: DataFrame, attributes: Sequence[str] | None = None)
     """
     schema = _FULL_ENVELOPE if attributes is None else _pruned_envelope(attributes)
     doc = F.from_json(keep_number_text(F.col("body")), schema)
-    parsed = raw.select(*LANDING, "body", doc.alias("_doc"))
+    # The envelope comes out of a generator, so its fields are plain input
+    # columns for later operators: a filter on ``data`` cannot be rewritten
+    # into one that parses the body again.
+    parsed = raw.select(*LANDING, "body", F.inline(F.array(doc)))
     return parsed.select(
         *LANDING,
         "body",
-        F.col("_doc.subscriptionId").alias("subscription_id"),
-        F.col("_doc.data").alias("data"),
-        F.col("_doc.data").isNotNull().alias("parsed"),
+        F.col("subscriptionId").alias("subscription_id"),
+        "data",
+        F.col("data").isNotNull().alias("parsed"),
     )
 
 
@@ -90,22 +93,28 @@ def explode_entities(parsed: DataFrame, attributes: Sequence[str] | None = None)
     ``struct(type, value)`` with values kept as written text. Members that
     are not JSON objects are not attributes.
     """
-    rows = parsed.where(F.col("parsed")).select(
-        *LANDING, "subscription_id", F.posexplode("data").alias("pos", "_ent")
-    )
-    ent = F.col("_ent")
-    attrs = (
-        _attribute_map_full(ent)
-        if attributes is None
-        else _attribute_map_pruned(ent, attributes)
+    def entity(ent: Column) -> Column:
+        attrs = (
+            _attribute_map_full(ent)
+            if attributes is None
+            else _attribute_map_pruned(ent, attributes)
+        )
+        return F.struct(
+            ent["id"].alias("entity_id"), ent["type"].alias("entity_type"), attrs.alias("attrs")
+        )
+
+    # Each entity's attributes are built once, inside the generator; an
+    # unparsed body has no data array and yields no rows.
+    rows = parsed.select(
+        *LANDING, "subscription_id", F.posexplode(F.transform("data", entity)).alias("pos", "_ent")
     )
     return rows.select(
         *LANDING,
         "subscription_id",
         F.col("pos").cast("int").alias("pos"),
-        ent["id"].alias("entity_id"),
-        ent["type"].alias("entity_type"),
-        attrs.alias("attrs"),
+        F.col("_ent.entity_id").alias("entity_id"),
+        F.col("_ent.entity_type").alias("entity_type"),
+        F.col("_ent.attrs").alias("attrs"),
     )
 
 
