@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from tests.oracle import assert_same_rows
-from thermowatch.plans import detectors, detectors_sql
+from thermowatch.plans import detectors, detectors_sql, reports
 
 
 def test_extract_readings_matches_reference(spark, medium_dir):
@@ -46,3 +50,30 @@ def test_timeout_digest_matches_reference(spark, medium_dir):
 def test_sensor_last_seen_matches_reference(spark, medium_dir):
     df = detectors.sensor_last_seen(spark, medium_dir)
     assert assert_same_rows(df, medium_dir, detectors_sql.SENSOR_LAST_SEEN_SQL) > 0
+
+
+ODD_CASES = [
+    ("extract_readings", "EXTRACT_READINGS_SQL"),
+    ("reading_rejects", "READING_REJECTS_SQL"),
+    ("heartbeats", "HEARTBEATS_QUERY_SQL"),
+    ("threshold_alerts", "THRESHOLD_ALERTS_SQL"),
+    ("window_deltas", "WINDOW_DELTAS_SQL"),
+    ("rise_alerts", "RISE_ALERTS_SQL"),
+    ("timeout_alerts", "TIMEOUT_ALERTS_SQL"),
+    ("timeout_alerts_deadline", "TIMEOUT_ALERTS_DEADLINE_SQL"),
+    ("timeout_digest", "TIMEOUT_DIGEST_SQL"),
+    ("sensor_last_seen", "SENSOR_LAST_SEEN_SQL"),
+    ("sensor_downtime", "SENSOR_DOWNTIME_SQL"),
+    ("duplicate_deliveries", "DUPLICATE_DELIVERIES_SQL"),
+    ("ingest_quality_hourly", "INGEST_QUALITY_HOURLY_SQL"),
+    ("alert_counts_daily", "ALERT_COUNTS_DAILY_SQL"),
+]
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES)
+def test_detector_queries_on_odd_tables(spark, query, sql):
+    """The odd tables hold nulls, repeated deliveries and repeated keys."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    module = detectors if hasattr(detectors, query) else reports
+    df = getattr(module, query)(spark, odd)
+    assert_same_rows(df, odd, getattr(detectors_sql, sql))
