@@ -72,3 +72,33 @@ def assert_same_rows(df, tables_dir: str, sql: str, columns: list[str] | None =
         f"only in duckdb: {list(only_duck.items())[:5]}"
     )
     return sum(left.values())
+
+
+def assert_close_rows(
+    df, tables_dir: str, sql: str, key: list[str], approx: list[str], rel_tol: float = 1e-9
+):
+    """Same keys and exact columns on both sides; ``approx`` columns agree within
+    ``rel_tol`` (sums of doubles depend on the order they are added in)."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(tables_dir, sql)
+    exact = [c for c in s_cols if c not in approx]
+    assert exact + approx, "no columns to compare"
+    assert_same_rows(df, tables_dir, sql, exact)
+
+    def by_key(cols, rows):
+        k_idx = [cols.index(c) for c in key]
+        a_idx = [cols.index(c) for c in approx]
+        out = {}
+        for r in rows:
+            k = tuple(_norm(r[i]) for i in k_idx)
+            assert k not in out, f"key {k} is not unique"
+            out[k] = [r[i] for i in a_idx]
+        return out
+
+    left, right = by_key(s_cols, s_rows), by_key(d_cols, d_rows)
+    assert left.keys() == right.keys()
+    for k, values in left.items():
+        for name, a, b in zip(approx, values, right[k]):
+            scale = max(abs(a), abs(b), 1.0)
+            assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=rel_tol * scale), (k, name, a, b)
+    return len(left)
