@@ -7,8 +7,10 @@ import os
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_same_rows
-from thermowatch.plans import detectors, detectors_sql, reports
+from thermowatch.plans import detectors, detectors_sql, reports, routing, routing_sql
 
 CASES = [
     (reports.late_notifications, detectors_sql.LATE_NOTIFICATIONS_SQL, False),
@@ -97,3 +99,43 @@ def test_gap_quantiles_within_rank_bound(spark, medium_dir):
             ranks = [i for i, v in enumerate(values) if abs(v - got) < 1e-9]
             assert ranks
             assert min(abs(i - q * (n - 1)) for i in ranks) <= max(1.0, 0.01 * n)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sensor_flapping_matches_reference(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = reports.sensor_flapping(spark, tables)
+    assert assert_same_rows(df, tables, detectors_sql.SENSOR_FLAPPING_SQL) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_subscription_delivery_counts_match_reference(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = reports.subscription_delivery_counts(spark, tables)
+    assert assert_same_rows(df, tables, routing_sql.SUBSCRIPTION_DELIVERY_COUNTS_SQL) > 0
+
+
+def test_delivery_counts_add_up_to_routed_rows(spark, small_dir):
+    """Brute force: the counts sum to the rows of the routing queries."""
+    counts = reports.subscription_delivery_counts(spark, small_dir)
+    totals = counts.agg(F.sum("deliveries"), F.sum("attribute_updates")).first()
+    assert totals[0] == routing.routed_entities(spark, small_dir).count()
+    assert totals[1] == routing.routed_attribute_updates(spark, small_dir).count()
+
+
+def test_sensor_flapping_counts_alerts_per_hour(spark):
+    import datetime as dt
+
+    from thermowatch.operators import monitoring as mo
+
+    base = dt.datetime(2026, 1, 1, 9, 0)
+    kinds = ["fire", "fire_cleared", "fire", "fire_cleared", "cold"]
+    rows = [("t", "/p", "R1", base + dt.timedelta(minutes=10 * i), k) for i, k in enumerate(kinds)]
+    # Three changes of another sensor stay under the limit.
+    rows += [("t", "/p", "R2", base + dt.timedelta(minutes=i), "fire") for i in range(3)]
+    alerts = spark.createDataFrame(
+        rows, "service string, service_path string, entity_id string, ts timestamp, kind string"
+    )
+    got = [tuple(r) for r in mo.sensor_flapping(alerts, 4).select(
+        "entity_id", "band_changes", "kinds").collect()]
+    assert got == [("R1", 5, ["cold", "fire", "fire_cleared"])]

@@ -292,3 +292,16 @@ SELECT service, service_path, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, detect
 FROM al GROUP BY ALL
 """
 )
+
+SENSOR_FLAPPING_SQL = (
+    "WITH alerts AS ("
+    + THRESHOLD_ALERTS_SQL
+    + r""")
+SELECT service, service_path, entity_id, date_trunc('hour', ts) AS hour_start,
+       count(*) AS band_changes, min(ts) AS first_change, max(ts) AS last_change,
+       list_sort(list_distinct(list(kind))) AS kinds
+FROM alerts
+GROUP BY service, service_path, entity_id, date_trunc('hour', ts)
+HAVING count(*) >= 4
+"""
+)

@@ -11,7 +11,8 @@ from thermowatch.operators import readings as rd
 from thermowatch.operators import rise as rs
 from thermowatch.operators import threshold as th
 from thermowatch.operators import timeout as to
-from thermowatch.plans import context, detectors, inputs
+from thermowatch.operators import routing as rt
+from thermowatch.plans import context, detectors, inputs, routing
 from thermowatch.sources import notifications as nt
 from thermowatch.sources.tables import read_table
 
@@ -92,3 +93,14 @@ def open_alert_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     timeouts = to.timeout_alerts(beats, 10)
     return mo.open_alert_state(beats, banded, windows, timeouts)
+
+
+def sensor_flapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor hours with four or more band changes: noisy sensors, not real events."""
+    return mo.sensor_flapping(detectors.threshold_alerts(spark, tables_dir), 4)
+
+
+def subscription_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscription and UTC day, how many entity copies and attributes were delivered."""
+    routed = rt.project_attrs(routing.routed_with_attrs(spark, tables_dir))
+    return mo.subscription_delivery_counts(routed)

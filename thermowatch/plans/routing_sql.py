@@ -64,3 +64,21 @@ SELECT e.seq, e.ts, e.service, e.service_path, e.pos, q.body ->> '$.subscription
 FROM ent e JOIN q ON q.seq = e.seq
 """
 )
+
+SUBSCRIPTION_DELIVERY_COUNTS_SQL = (
+    ROUTED_CTE
+    + r""",
+delivered AS (
+  SELECT r.seq, r.pos, r.sub_id, r.ts, r.service, r.service_path, r.entity_id,
+         (SELECT count(*) FROM notified n
+          WHERE n.seq = r.seq AND n.pos = r.pos
+            AND (r.attrs IS NULL OR list_contains(r.attrs, n.attr_name))) AS n_attrs
+  FROM routed r
+)
+SELECT sub_id, service, service_path, CAST(date_trunc('day', ts) AS DATE) AS day,
+       count(*) AS deliveries, sum(n_attrs) AS attribute_updates,
+       count(DISTINCT entity_id) AS entities
+FROM delivered
+GROUP BY sub_id, service, service_path, CAST(date_trunc('day', ts) AS DATE)
+"""
+)
