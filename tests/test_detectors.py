@@ -77,3 +77,29 @@ def test_detector_queries_on_odd_tables(spark, query, sql):
     module = detectors if hasattr(detectors, query) else reports
     df = getattr(module, query)(spark, odd)
     assert_same_rows(df, odd, getattr(detectors_sql, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_alert_episodes_match_reference(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = detectors.alert_episodes(spark, tables)
+    assert assert_same_rows(df, tables, detectors_sql.ALERT_EPISODES_SQL) > 0
+
+
+def test_alert_episodes_pair_with_alerts(spark, small_dir):
+    """Every fire or cold alert opens exactly one episode, and every closed
+    episode ends at the next alert of its sensor."""
+    episodes = detectors.alert_episodes(spark, small_dir)
+    alerts = detectors.threshold_alerts(spark, small_dir)
+    opening = alerts.where("kind IN ('fire', 'cold')")
+    assert episodes.count() == opening.count()
+    opened = episodes.join(
+        opening.withColumnRenamed("ts", "started_at").withColumnRenamed("seq", "start_seq"),
+        ["service", "service_path", "entity_id", "kind", "started_at", "start_seq"],
+    )
+    assert opened.count() == opening.count()
+    closed = episodes.where("cleared_at IS NOT NULL").join(
+        alerts.withColumnRenamed("ts", "cleared_at").withColumnRenamed("kind", "ended_by"),
+        ["service", "service_path", "entity_id", "cleared_at", "ended_by"],
+    )
+    assert closed.count() == episodes.where("cleared_at IS NOT NULL").count()

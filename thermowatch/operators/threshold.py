@@ -87,3 +87,105 @@ def threshold_alerts(
         kind.alias("kind"),
         "raw_value",
     ).where(F.col("kind").isNotNull())
+
+
+EPISODE_COLUMNS = [
+    *KEY,
+    "kind",
+    "started_at",
+    "start_seq",
+    "cleared_at",
+    "ended_by",
+    "readings",
+    "peak_value",
+    "last_reading_at",
+    "duration_seconds",
+]
+
+
+def band_episodes(
+    readings: DataFrame,
+    low: float = 15.0,
+    high: float = 60.0,
+    segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
+    drop_copies: bool = False,
+) -> DataFrame:
+    """One row per fire or freeze: a maximal run of a sensor's readings in the hot
+    or the cold band.
+
+    ``kind`` is ``fire`` or ``cold``, the alert that opened the run at
+    ``started_at`` (reading ``start_seq``). ``cleared_at`` is the time of the
+    first reading after the run and ``ended_by`` the alert it raised
+    (``fire_cleared``, ``cold_cleared``, or a jump to the other band); both
+    are null while the run is still open. ``peak_value`` is the highest value
+    of a fire and the lowest of a freeze; ``duration_seconds`` runs from the
+    start to the clearing.
+
+    Run starts are carried forward over the readings and the run statistics
+    are algebraic, so a sensor stuck in one band for a long time is summed
+    map-side on many tasks. Each run's end is the next run's start, carried
+    back over the much smaller table of runs.
+    """
+    banded = with_bands(readings, low, high, segment_seconds, drop_copies)
+    order = F.struct(*[F.col(c) for c in ORDER])
+    marker = F.when(F.col("band") != F.col("prev_band"), order)
+    runs_of_rows = carry(
+        banded.withColumn("_marker", marker),
+        KEY,
+        ORDER,
+        F.col("_marker"),
+        "run_start",
+        time_segment("ts", segment_seconds),
+        inclusive=True,
+    )
+    runs = (
+        runs_of_rows.where(F.col("run_start").isNotNull())
+        .groupBy(*KEY, "run_start")
+        .agg(
+            F.max("band").alias("band"),
+            F.count(F.lit(1)).alias("readings"),
+            F.max("value").alias("max_value"),
+            F.min("value").alias("min_value"),
+            F.max("ts").alias("last_reading_at"),
+        )
+        .select(
+            *KEY,
+            F.col("run_start.ts").alias("started_at"),
+            F.col("run_start.seq").alias("start_seq"),
+            F.col("run_start.pos").alias("start_pos"),
+            "band",
+            "readings",
+            "max_value",
+            "min_value",
+            "last_reading_at",
+        )
+    )
+    next_run = F.struct(F.col("started_at").alias("ts"), F.col("band").alias("band"))
+    linked = carry(
+        runs.withColumn("_next", next_run),
+        KEY,
+        ["started_at", "start_seq", "start_pos"],
+        F.col("_next"),
+        "next_run",
+        time_segment("started_at", segment_seconds),
+        forward=True,
+    )
+    episodes = linked.where(F.col("band").isin("hot", "cold"))
+    cleared_at = F.col("next_run.ts")
+    duration = (F.unix_micros(cleared_at) - F.unix_micros(F.col("started_at"))) / F.lit(1e6)
+    return episodes.select(
+        *KEY,
+        F.when(F.col("band") == "hot", F.lit("fire")).otherwise(F.lit("cold")).alias("kind"),
+        "started_at",
+        "start_seq",
+        cleared_at.alias("cleared_at"),
+        F.when(
+            F.col("next_run").isNotNull(), band_change_kind(F.col("band"), F.col("next_run.band"))
+        ).alias("ended_by"),
+        "readings",
+        F.when(F.col("band") == "hot", F.col("max_value"))
+        .otherwise(F.col("min_value"))
+        .alias("peak_value"),
+        "last_reading_at",
+        duration.alias("duration_seconds"),
+    )

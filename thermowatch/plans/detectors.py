@@ -60,6 +60,12 @@ def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return th.threshold_alerts(readings, 15.0, 60.0, drop_copies=True)
 
 
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fire or freeze of a sensor, from its alert to its clearing, with its peak."""
+    readings = inputs.readings_with_copies(spark, tables_dir)
+    return th.band_episodes(readings, 15.0, 60.0, drop_copies=True)
+
+
 def window_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last reading per sensor and 20 s window sliding every 10 s."""
     return rs.window_deltas(inputs.readings(spark, tables_dir), "20 seconds", "10 seconds")

@@ -305,3 +305,58 @@ GROUP BY service, service_path, entity_id, date_trunc('hour', ts)
 HAVING count(*) >= 4
 """
 )
+
+ALERT_EPISODES_SQL = (
+    READINGS_SQL
+    + r""",
+b AS (
+  SELECT *, CASE WHEN value >= CAST(60 AS FLOAT) THEN 'hot'
+                 WHEN value <= CAST(15 AS FLOAT) THEN 'cold'
+                 ELSE 'normal' END AS band
+  FROM readings
+),
+p AS (
+  SELECT *, coalesce(lag(band) OVER (PARTITION BY service, service_path, entity_id
+                                     ORDER BY ts, seq, pos), 'normal') AS prev
+  FROM b
+),
+r AS (
+  SELECT *, sum(CASE WHEN band <> prev THEN 1 ELSE 0 END)
+              OVER (PARTITION BY service, service_path, entity_id ORDER BY ts, seq, pos
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no
+  FROM p
+),
+starts AS (
+  SELECT service, service_path, entity_id, run_no, ts AS started_at, seq AS start_seq,
+         pos AS start_pos, band
+  FROM r WHERE band <> prev
+),
+stats AS (
+  SELECT service, service_path, entity_id, run_no, count(*) AS readings,
+         max(value) AS max_value, min(value) AS min_value, max(ts) AS last_reading_at
+  FROM r WHERE run_no > 0
+  GROUP BY service, service_path, entity_id, run_no
+),
+runs AS (
+  SELECT s.*, t.readings, t.max_value, t.min_value, t.last_reading_at,
+         lead(s.started_at) OVER w AS cleared_at, lead(s.band) OVER w AS next_band
+  FROM starts s JOIN stats t USING (service, service_path, entity_id, run_no)
+  WINDOW w AS (PARTITION BY s.service, s.service_path, s.entity_id
+               ORDER BY s.started_at, s.start_seq, s.start_pos)
+)
+SELECT service, service_path, entity_id,
+       CASE WHEN band = 'hot' THEN 'fire' ELSE 'cold' END AS kind,
+       started_at, start_seq, cleared_at,
+       CASE WHEN next_band IS NULL THEN NULL
+            WHEN next_band = 'hot' THEN 'fire'
+            WHEN next_band = 'cold' THEN 'cold'
+            WHEN band = 'hot' THEN 'fire_cleared'
+            ELSE 'cold_cleared' END AS ended_by,
+       readings,
+       CASE WHEN band = 'hot' THEN max_value ELSE min_value END AS peak_value,
+       last_reading_at,
+       (epoch_us(cleared_at) - epoch_us(started_at)) / 1e6 AS duration_seconds
+FROM runs
+WHERE band IN ('hot', 'cold')
+"""
+)
