@@ -53,3 +53,11 @@ def test_fits_broadcast_checks_rows_and_bytes(spark):
     assert fits_broadcast(rules)
     assert not fits_broadcast(rules, max_rows=3)
     assert not fits_broadcast(rules, max_bytes=10)
+
+
+def test_shuffle_partitions_grow_with_input():
+    from thermowatch.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(128 * 1024 * 1024 * 1000) == 1000
+    assert shuffle_partitions_for(100 * 1024**4) == 819_200

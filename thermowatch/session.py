@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of a shuffle partition after adaptive coalescing.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -42,6 +44,20 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(
+    input_bytes: int, partition_bytes: int = 128 * 1024 * 1024, minimum: int = 200
+) -> int:
+    """Shuffle partitions for a job reading ``input_bytes`` of compressed input.
+
+    Adaptive execution merges small shuffle partitions but never adds any, so
+    the starting number must suit the largest shuffle: about one partition
+    per ``partition_bytes`` of input (parsed rows are larger than compressed
+    Parquet, so this errs towards more). 100 TB gives about 800,000; set
+    ``spark.sql.shuffle.partitions`` to the result before building the job.
+    """
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
