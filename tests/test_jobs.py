@@ -183,3 +183,16 @@ def test_context_state_job_rerun_and_slices(spark, medium_dir, scratch_dir):
         ),
     )
     assert _rows(merged.select(*cx.STATE_COLUMNS)) == first
+
+
+def test_alert_outbox_query_is_stable_across_reruns(spark, small_dir, scratch_dir):
+    first = jobs.alert_outbox(spark, small_dir, scratch_dir)
+    rows = {(r.message_id, r.detector, r.text) for r in first.collect()}
+    messages = detectors.alert_messages(spark, small_dir)
+    digests = detectors.timeout_digest(spark, small_dir)
+    expected = messages.where("detector <> 'timeout'").count() + digests.count()
+    assert len(rows) == first.count() == expected
+    assert {r.channel for r in first.collect()} == {"@ops-alerts"}
+    again = jobs.alert_outbox(spark, small_dir, scratch_dir)
+    assert {(r.message_id, r.detector, r.text) for r in again.collect()} == rows
+    assert again.count() == expected

@@ -139,3 +139,10 @@ def test_sensor_flapping_counts_alerts_per_hour(spark):
     got = [tuple(r) for r in mo.sensor_flapping(alerts, 4).select(
         "entity_id", "band_changes", "kinds").collect()]
     assert got == [("R1", 5, ["cold", "fire", "fire_cleared"])]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_open_alert_state_matches_reference(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = reports.open_alert_state(spark, tables)
+    assert assert_same_rows(df, tables, detectors_sql.OPEN_ALERT_STATE_SQL) > 0

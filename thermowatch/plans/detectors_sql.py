@@ -360,3 +360,49 @@ FROM runs
 WHERE band IN ('hot', 'cold')
 """
 )
+
+OPEN_ALERT_STATE_SQL = (
+    "WITH hb AS ("
+    + HEARTBEATS_QUERY_SQL
+    + "),\nrd AS ("
+    + EXTRACT_READINGS_SQL
+    + "),\nwd AS ("
+    + WINDOW_DELTAS_SQL
+    + "),\nta AS ("
+    + TIMEOUT_ALERTS_SQL
+    + r"""),
+keys AS (SELECT DISTINCT service, service_path, entity_id FROM hb),
+lb AS (
+  SELECT service, service_path, entity_id,
+         CASE WHEN value >= CAST(60 AS FLOAT) THEN 'hot'
+              WHEN value <= CAST(15 AS FLOAT) THEN 'cold'
+              ELSE 'normal' END AS band
+  FROM (SELECT *, row_number() OVER (PARTITION BY service, service_path, entity_id
+                                     ORDER BY ts DESC, seq DESC, pos DESC) AS rn FROM rd)
+  WHERE rn = 1
+),
+lw AS (
+  SELECT service, service_path, entity_id, delta >= CAST(3 AS FLOAT) AS rising
+  FROM (SELECT *, row_number() OVER (PARTITION BY service, service_path, entity_id
+                                     ORDER BY window_start DESC) AS rn FROM wd)
+  WHERE rn = 1
+),
+lt AS (
+  SELECT service, service_path, entity_id, kind = 'timeout' AS silent
+  FROM (SELECT *, row_number() OVER (PARTITION BY service, service_path, entity_id
+                                     ORDER BY ts DESC, seq DESC) AS rn FROM ta)
+  WHERE rn = 1
+)
+SELECT k.service, k.service_path, k.entity_id,
+       coalesce(lb.band, 'normal') AS band,
+       coalesce(lw.rising, false) AS rising,
+       coalesce(lt.silent, false) AS silent
+FROM keys k
+LEFT JOIN lb ON lb.service = k.service AND lb.service_path = k.service_path
+            AND lb.entity_id = k.entity_id
+LEFT JOIN lw ON lw.service = k.service AND lw.service_path = k.service_path
+            AND lw.entity_id = k.entity_id
+LEFT JOIN lt ON lt.service = k.service AND lt.service_path = k.service_path
+            AND lt.entity_id = k.entity_id
+"""
+)
