@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.llm import quality
+from thermowatch.llm import packing, pieces, quality
 from thermowatch.llm.tables import read_table
 
 
@@ -21,3 +21,13 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge_quality(measured).select(
         "doc_id", *quality.MEASURES, "base_failed", "kept", "p_good"
     )
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences."""
+    return packing.pack(packing.token_pieces(read_table(spark, tables_dir, "documents")))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of what they decode to."""
+    return pieces.encode_digests(read_table(spark, tables_dir, "documents"))
