@@ -15,6 +15,7 @@ A null text counts as an empty one: one piece with just the separator.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -40,7 +41,9 @@ _BLANK = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 ODD_SPACES = f"{_BLANK} ({_BLANK}|$)"
 
 
+@functools.lru_cache(maxsize=1)
 def _word_table(tokenizer_dir: str | None) -> WordTable:
+    """Kept by the Python worker, so that later tasks know the words of earlier ones."""
     from tokenizers import Tokenizer
 
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

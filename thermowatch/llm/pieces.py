@@ -11,6 +11,7 @@ A null text counts as an empty one, whose ids are begin and end.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import heapq
 import os
@@ -101,6 +102,13 @@ class MergeEncoder:
         return text[1:] if text[:1] == " " else text
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> tuple[MergeEncoder, WordTable]:
+    """Kept by the Python worker, so that later tasks know the words of earlier ones."""
+    encoder = MergeEncoder(path)
+    return encoder, WordTable(encoder.encode_chunks)
+
+
 def chunks_of(text: str) -> list[str]:
     """A text that begins with a space, cut before each run of spaces."""
     return re.findall(r" +[^ ]*", text)
@@ -147,8 +155,7 @@ def _encoded(docs: DataFrame, tokenizer_dir: str | None, digest: bool) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-        encoder = MergeEncoder(os.path.join(folder, MODEL_FILE))
-        table = WordTable(encoder.encode_chunks)
+        encoder, table = _encoder(os.path.join(folder, MODEL_FILE))
         for part in (p for batch in batches for p in slices(batch, "text")):
             rows = []
             for doc_id, ids in zip(part["doc_id"].to_pylist(), encode_batch(table, encoder, part["text"])):

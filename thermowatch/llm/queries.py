@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.llm import packing, pieces, quality
+from thermowatch.llm import dialogue, packing, pieces, quality, shards, topk
 from thermowatch.llm.tables import read_table
 
 
@@ -31,3 +31,28 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of what they decode to."""
     return pieces.encode_digests(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every 20th vector id."""
+    vectors = topk.scaled(read_table(spark, tables_dir, "embeddings"))
+    return topk.search(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document, with near equal bytes in each of 24 shards."""
+    placed = shards.assign(read_table(spark, tables_dir, "documents"), n_shards=24)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation from the view of each participant, turn by turn."""
+    return dialogue.rotate(read_table(spark, tables_dir, "conversations"))
