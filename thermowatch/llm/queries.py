@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.llm import dialogue, packing, pieces, quality, shards, topk
+from thermowatch.llm import dialogue, language, packing, pieces, quality, shards, topk
 from thermowatch.llm.tables import read_table
 
 
@@ -56,3 +56,13 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation from the view of each participant, turn by turn."""
     return dialogue.rotate(read_table(spark, tables_dir, "conversations"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    docs = docs.select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+    )
+    model = language.learn(docs.where("not held_out"))
+    return language.identify(docs.drop("lang"), model).drop("text")
