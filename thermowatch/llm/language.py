@@ -153,7 +153,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, least: float = 0.4) -> DataFrame:
     """The rows of ``docs``, unchanged, of which one language makes up ``least`` or more."""
     found = identify(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"), learn(docs))
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")

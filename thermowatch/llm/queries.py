@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.llm import dialogue, language, packing, pieces, quality, shards, topk
+from thermowatch.llm import dialogue, jaccard, language, packing, pieces, quality, shards, topk
 from thermowatch.llm.tables import read_table
 
 
@@ -66,3 +66,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     model = language.learn(docs.where("not held_out"))
     return language.identify(docs.drop("lang"), model).drop("text")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard.similar_groups(read_table(spark, tables_dir, "documents"))
