@@ -16,7 +16,7 @@ a likely partner. A null text, or one without words, has no shingles and no link
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from thermowatch.llm.chunks import slices
 from thermowatch.llm.components import components
-from thermowatch.llm.signatures import PERCENT, link, similar
+from thermowatch.llm.signatures import PERCENT, bitmap, link, may_be_similar, similar
 from thermowatch.llm.tables import packed_row, saved
 
 #: Bins of the table of token counts, and bits of the filters for documents.
@@ -75,9 +75,13 @@ def _slot(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).cast("int")
 
 
-def _filter_of(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the bits of all ``ids`` are set."""
-    slot = ids.select(_slot("doc_id").alias("s"))
+def _token_slot(column: str) -> Column:
+    return F.col(column).bitwiseAND(FILTER_BITS - 1).cast("int")
+
+
+def _filter_of(rows: DataFrame, slot: Column) -> np.ndarray:
+    """A bitmap of fixed size in which the bits of all slots are set."""
+    slot = rows.select(slot.alias("s"))
     words = slot.groupBy(F.shiftright("s", 5).alias("w")).agg(
         F.bit_or(F.expr("shiftleft(1L, s & 31)")).alias("bits")
     )
@@ -150,7 +154,10 @@ def _sets(docs: DataFrame, size: int, wanted: np.ndarray, places: np.ndarray | N
 
 
 def _banded(firsts: DataFrame) -> DataFrame:
-    """doc_id, band and part for documents that share a band key with another."""
+    """doc_id, band and part for documents that share a band key with another.
+
+    Where both bands of a document have the same members, one of them will do.
+    """
     bands = firsts.select("doc_id", F.explode(F.array("band1", "band2")).alias("band"))
     groups = bands.groupBy("band").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
@@ -160,6 +167,8 @@ def _banded(firsts: DataFrame) -> DataFrame:
     own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
     return (
         bands.join(groups.where("n > 1").withColumn("parts", parts), "band")
+        .groupBy("doc_id", "n", "low", "high", "parts")
+        .agg(F.min("band").alias("band"))
         .withColumn("part", F.explode(F.when(F.col("doc_id").isin(F.col("low"), F.col("high")), everywhere).otherwise(own)))
         .select("doc_id", "band", "part")
     )
@@ -191,37 +200,40 @@ def similar_groups(docs: DataFrame, size: int = 4) -> DataFrame:
     by_count = often.sort_values(["n", "bin"])["bin"].to_numpy(int)
     places[by_count] = np.arange(len(by_count), dtype=np.uint64) << np.uint64(64 - COUNT_BITS)
 
-    sets = saved(_sets(docs, size, _filter_of(banded), places), "sets")
+    sets = saved(_sets(docs, size, _filter_of(banded, _slot("doc_id")), places), "sets")
     grouped = banded.join(sets.select("doc_id", "tokens"), "doc_id")
     found = grouped.groupBy("band", "part").applyInPandas(_link_group, "a long, b long")
     links = saved(found, "links")
 
     known = components(links)
     label = F.coalesce("component", "doc_id").alias("label")
-    tokens = (
+    labelled = (
         firsts.select("doc_id", "n_shingles")
         .join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .join(sets.select("doc_id", "rare"), "doc_id")
-        .select("doc_id", "n_shingles", label, F.explode("rare").alias("token"))
+        .select("doc_id", "n_shingles", label, "rare")
     )
-    open_tokens = saved(
-        tokens.groupBy("token")
+    shared = (
+        labelled.select("label", F.explode("rare").alias("token"))
+        .groupBy("token")
         .agg(F.min("label").alias("low"), F.max("label").alias("high"))
         .where("low < high")
-        .select("token"),
-        "tokens",
     )
-    left = saved(tokens.join(open_tokens, "token"), "open")
+    shared = saved(shared.select("token"), "tokens")
+    left = _with_tokens(labelled, _filter_of(shared, _token_slot("token")))
+    left = saved(left.join(shared, "token"), "open")
     other = left.toDF("token", "other", "other_n", "other_label")
     near = (100 * F.least("n_shingles", "other_n")) >= PERCENT * F.greatest("n_shingles", "other_n")
     pairs = left.join(other, "token").where((F.col("label") < F.col("other_label")) & near)
     pairs = saved(pairs.select("doc_id", "other").distinct(), "pairs")
-    ids = pairs.select("doc_id").union(pairs.select("other")).distinct()
     if not pairs.isEmpty():
-        again = saved(_sets(docs, size, _filter_of(ids), None).drop("rare"), "sets")
-        both = pairs.join(again, "doc_id").join(again.toDF("other", "other_tokens"), "other")
-        links = links.union(both.mapInPandas(_compare, "a long, b long"))
-        known = components(links)
+        ids = pairs.select("doc_id").union(pairs.select("other")).distinct()
+        again = saved(_sets(docs, size, _filter_of(ids, _slot("doc_id")), None).drop("rare"), "sets")
+        # Bitmaps are far smaller than sets and rule out nearly all pairs.
+        for table, test in ((again.mapInPandas(_bitmaps, again.schema), may_be_similar), (again, similar)):
+            both = pairs.join(table, "doc_id").join(table.toDF("other", "other_tokens"), "other")
+            pairs = saved(both.mapInPandas(_compare(test), "doc_id long, other long"), "pairs")
+        known = components(links.union(pairs))
 
     groups = firsts.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     groups = groups.select(*key, F.coalesce("component", "doc_id").alias("component_id"))
@@ -230,13 +242,39 @@ def similar_groups(docs: DataFrame, size: int = 4) -> DataFrame:
     )
 
 
-def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _with_tokens(labelled: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """One row per document and rare token, for the tokens that pass the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = np.asarray(batch["rare"].flatten())
+            row = np.repeat(np.arange(len(batch)), np.diff(np.asarray(batch["rare"].offsets)))
+            chosen = _passes(wanted, tokens & (FILTER_BITS - 1))
+            rows = batch.select(["doc_id", "n_shingles", "label"]).take(pa.array(row[chosen]))
+            columns = [pa.array(tokens[chosen], pa.int64()), *rows.columns]
+            yield pa.RecordBatch.from_arrays(columns, names=["token", *rows.schema.names])
+
+    return labelled.mapInArrow(run, "token long, doc_id long, n_shingles long, label long")
+
+
+def _bitmaps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for f in frames:
-        same = [
-            similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
-            for a, b in zip(f["tokens"], f["other_tokens"])
-        ]
-        yield f.loc[np.array(same, bool), ["doc_id", "other"]].set_axis(["a", "b"], axis=1)
+        f["tokens"] = [bitmap(np.frombuffer(t, np.uint64)) for t in f["tokens"]]
+        yield f
+
+
+def _compare(test: Callable[[bytes, bytes], bool]) -> Callable:
+    """Keeps the pairs of documents whose ``tokens`` and ``other_tokens`` pass the test."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            same = [
+                test(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+                for a, b in zip(f["tokens"], f["other_tokens"])
+            ]
+            yield f.loc[np.array(same, bool), ["doc_id", "other"]]
+
+    return run
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5) -> DataFrame:
