@@ -6,7 +6,7 @@
    parts, and two of its documents go to every part, so the parts link up.
 3. What the bands missed is found exactly. Two similar sets share one of
    their rarest tokens: with the tokens of a set in any fixed order, one
-   of the first ``|x| - ceil(0.85 |x|) + 1``. The order is by how common a token is, so
+   of the first ``|x| - ceil(s |x|) + 1``, s being the least similarity. The order is by how common a token is, so
    passages that many documents share come last. Where such a token
    joins documents that aren't linked yet, each pair of them is compared.
 
@@ -126,8 +126,15 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, f"{kinds}, counts array<long>")
 
 
-def _sets(docs: DataFrame, size: int, wanted: np.ndarray, places: np.ndarray | None) -> DataFrame:
-    """Sets of the wanted documents and, with ``places``, the rarest tokens of all."""
+def _sets(
+    docs: DataFrame,
+    size: int,
+    percent: int,
+    wanted: np.ndarray,
+    places: np.ndarray | None,
+    form: Callable[[np.ndarray], bytes] = np.ndarray.tobytes,
+) -> DataFrame:
+    """Sets of the wanted documents, written by ``form``, and, with ``places``, the rarest tokens of all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
@@ -136,9 +143,9 @@ def _sets(docs: DataFrame, size: int, wanted: np.ndarray, places: np.ndarray | N
                 part, chosen = part.filter(pa.array(chosen)), chosen[chosen]
             sets, rare = [], []
             for take, s in zip(chosen.tolist(), shingle_sets(part["text"], size)):
-                sets.append(s.tobytes() if take else None)
+                sets.append(form(s) if take else None)
                 if places is not None and len(s):
-                    first = len(s) - -(-PERCENT * len(s) // 100) + 1
+                    first = len(s) - -(-percent * len(s) // 100) + 1
                     # The place of a token's bin, then the token: another name for the same token.
                     named = places[(s >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] | (s & LOW)
                     rare.append(np.partition(named, first - 1)[:first].view(np.int64))
@@ -174,16 +181,19 @@ def _banded(firsts: DataFrame) -> DataFrame:
     )
 
 
-def _link_group(rows: pd.DataFrame) -> pd.DataFrame:
+def _link_group(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     rows = rows.sort_values("doc_id", ignore_index=True)
-    root = link([np.frombuffer(t, np.uint64) for t in rows["tokens"]])
+    root = link([np.frombuffer(t, np.uint64) for t in rows["tokens"]], percent)
     ids = rows["doc_id"].to_numpy()
     linked = root != np.arange(len(ids))
     return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
 
-def similar_groups(docs: DataFrame, size: int = 4) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text)."""
+def similar_groups(docs: DataFrame, size: int = 4, percent: int = PERCENT) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
+
+    Sets of ``size``-word shingles link if 100 * intersection >= ``percent`` * union.
+    """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = saved(_profiles(docs, size), "profiles")
     rows = profiles.where("counts is null").drop("counts")
@@ -200,18 +210,20 @@ def similar_groups(docs: DataFrame, size: int = 4) -> DataFrame:
     by_count = often.sort_values(["n", "bin"])["bin"].to_numpy(int)
     places[by_count] = np.arange(len(by_count), dtype=np.uint64) << np.uint64(64 - COUNT_BITS)
 
-    sets = saved(_sets(docs, size, _filter_of(banded, _slot("doc_id")), places), "sets")
+    sets = saved(_sets(docs, size, percent, _filter_of(banded, _slot("doc_id")), places), "sets")
     grouped = banded.join(sets.select("doc_id", "tokens"), "doc_id")
-    found = grouped.groupBy("band", "part").applyInPandas(_link_group, "a long, b long")
+    found = grouped.groupBy("band", "part").applyInPandas(
+        lambda rows: _link_group(rows, percent), "a long, b long"
+    )
     links = saved(found, "links")
 
     known = components(links)
-    label = F.coalesce("component", "doc_id").alias("label")
+    label = F.coalesce("component", "doc_id")
     labelled = (
         firsts.select("doc_id", "n_shingles")
         .join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .join(sets.select("doc_id", "rare"), "doc_id")
-        .select("doc_id", "n_shingles", label, "rare")
+        .select("doc_id", "n_shingles", label.alias("label"), "rare")
     )
     shared = (
         labelled.select("label", F.explode("rare").alias("token"))
@@ -222,18 +234,27 @@ def similar_groups(docs: DataFrame, size: int = 4) -> DataFrame:
     shared = saved(shared.select("token"), "tokens")
     left = _with_tokens(labelled, _filter_of(shared, _token_slot("token")))
     left = saved(left.join(shared, "token"), "open")
-    other = left.toDF("token", "other", "other_n", "other_label")
-    near = (100 * F.least("n_shingles", "other_n")) >= PERCENT * F.greatest("n_shingles", "other_n")
-    pairs = left.join(other, "token").where((F.col("label") < F.col("other_label")) & near)
-    pairs = saved(pairs.select("doc_id", "other").distinct(), "pairs")
-    if not pairs.isEmpty():
-        ids = pairs.select("doc_id").union(pairs.select("other")).distinct()
-        again = saved(_sets(docs, size, _filter_of(ids, _slot("doc_id")), None).drop("rare"), "sets")
-        # Bitmaps are far smaller than sets and rule out nearly all pairs.
-        for table, test in ((again.mapInPandas(_bitmaps, again.schema), may_be_similar), (again, similar)):
-            both = pairs.join(table, "doc_id").join(table.toDF("other", "other_tokens"), "other")
-            pairs = saved(both.mapInPandas(_compare(test), "doc_id long, other long"), "pairs")
-        known = components(links.union(pairs))
+    if not left.isEmpty():
+        open_docs = _filter_of(left.select("doc_id").distinct(), _slot("doc_id"))
+        bitmaps = saved(_sets(docs, size, percent, open_docs, None, bitmap).drop("rare"), "bitmaps")
+        # First one document of each token meets the others, which links most of what is left.
+        one = F.min(F.struct("doc_id", "n_shingles", "label")).alias("one")
+        probes = left.groupBy("token").agg(one).select("token", "one.*")
+        for others in (probes, left):
+            other = others.select("token", "doc_id", "n_shingles", "label").toDF("token", "other", "other_n", "other_label")
+            near = (100 * F.least("n_shingles", "other_n")) >= percent * F.greatest("n_shingles", "other_n")
+            pairs = left.join(other, "token").where((F.col("label") != F.col("other_label")) & near)
+            pairs = pairs.select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other"))
+            # Bitmaps are far smaller than sets and rule out nearly all pairs.
+            pairs = saved(_passing(pairs.distinct(), bitmaps, may_be_similar, percent), "pairs")
+            if pairs.isEmpty():
+                continue
+            ids = _filter_of(pairs.select("doc_id").union(pairs.select("other")).distinct(), _slot("doc_id"))
+            again = saved(_sets(docs, size, percent, ids, None).drop("rare"), "sets")
+            links = saved(links.union(_passing(pairs, again, similar, percent)), "links")
+            known = components(links)
+            renamed = known.withColumnRenamed("node", "doc_id")
+            left = left.drop("label").join(renamed, "doc_id", "left").withColumn("label", label).drop("component")
 
     groups = firsts.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     groups = groups.select(*key, F.coalesce("component", "doc_id").alias("component_id"))
@@ -257,28 +278,23 @@ def _with_tokens(labelled: DataFrame, wanted: np.ndarray) -> DataFrame:
     return labelled.mapInArrow(run, "token long, doc_id long, n_shingles long, label long")
 
 
-def _bitmaps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for f in frames:
-        f["tokens"] = [bitmap(np.frombuffer(t, np.uint64)) for t in f["tokens"]]
-        yield f
-
-
-def _compare(test: Callable[[bytes, bytes], bool]) -> Callable:
-    """Keeps the pairs of documents whose ``tokens`` and ``other_tokens`` pass the test."""
+def _passing(pairs: DataFrame, table: DataFrame, test: Callable, percent: int) -> DataFrame:
+    """The pairs (doc_id, other) whose ``tokens`` in ``table`` pass the test."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             same = [
-                test(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+                test(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent)
                 for a, b in zip(f["tokens"], f["other_tokens"])
             ]
             yield f.loc[np.array(same, bool), ["doc_id", "other"]]
 
-    return run
+    both = pairs.join(table, "doc_id").join(table.toDF("other", "other_tokens"), "other")
+    return both.mapInPandas(run, "doc_id long, other long")
 
 
-def keep_one_of_each(docs: DataFrame, size: int = 5) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, unchanged, with only the smallest doc_id of each component."""
-    groups = similar_groups(docs, size).where("doc_id = component_id").select("doc_id").distinct()
+    groups = similar_groups(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
     rows = docs.select(packed_row(docs).alias("row"), F.col("doc_id").cast("long"))
     return rows.join(groups, "doc_id", "left_semi").select("row.*")

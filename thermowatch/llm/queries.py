@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.llm import dialogue, jaccard, language, packing, pieces, quality, shards, topk
+from thermowatch.llm import (
+    dialogue,
+    html_text,
+    jaccard,
+    language,
+    packing,
+    pieces,
+    pii,
+    quality,
+    shards,
+    topk,
+)
 from thermowatch.llm.tables import read_table
 
 
@@ -71,3 +82,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard.similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(read_table(spark, tables_dir, "pages"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    return pii.find(read_table(spark, tables_dir, "documents"))
