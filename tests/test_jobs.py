@@ -196,3 +196,14 @@ def test_alert_outbox_query_is_stable_across_reruns(spark, small_dir, scratch_di
     again = jobs.alert_outbox(spark, small_dir, scratch_dir)
     assert {(r.message_id, r.detector, r.text) for r in again.collect()} == rows
     assert again.count() == expected
+
+
+def test_append_keeps_null_keys_single_and_text_partitions_text(spark, scratch_dir):
+    from thermowatch.sinks.tables import append_new
+
+    rows = [(1, None, "2024", "a"), (1, 2, "2024", "b"), (1, 2, "2025", "b")]
+    df = spark.createDataFrame(rows, "seq long, pos int, service string, name string")
+    for part in (df.limit(2), df, df):
+        append_new(part, scratch_dir, ["seq", "pos", "service"], ["service"])
+    stored = spark.read.schema(df.schema).parquet(scratch_dir).select(df.columns).collect()
+    assert sorted(map(str, stored)) == sorted(map(str, df.collect()))

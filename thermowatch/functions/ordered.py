@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from thermowatch.functions.time import segment_of
 
-DEFAULT_SEGMENT_SECONDS = 86_400
+DEFAULT_SEGMENT_SECONDS = 1_800
 
 
 def time_segment(col: str, seconds: int = DEFAULT_SEGMENT_SECONDS) -> Column:

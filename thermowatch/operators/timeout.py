@@ -16,8 +16,9 @@ It is computed without pairing heartbeats with arrivals:
 2. each such second ``s`` owns the interval ``(previous second, s]``, so the
    answer for target second ``t = sec(h) + timeout + 1`` is the arrival
    whose interval contains ``t``;
-3. intervals are cut into fixed buckets of seconds and equi-joined with the
-   heartbeats on ``(tenant, bucket of t)``, then filtered to the interval.
+3. only heartbeats whose next one is late or missing are joined with the
+   intervals, which end where no deadline can lie any more: on the exact second,
+   or on buckets of seconds for long timeouts.
 
 Every step is a shuffle on bounded keys; no group holds more than one
 tenant's arrivals of one bucket.
@@ -43,7 +44,7 @@ from thermowatch.functions.ordered import (
 TENANT = ["service", "service_path"]
 KEY = ["service", "service_path", "entity_id"]
 ORDER = ["ts", "seq", "pos"]
-DEFAULT_BUCKET_SECONDS = 300
+DEFAULT_BUCKET_SECONDS = 1
 
 
 def with_next_heartbeat(
@@ -64,13 +65,14 @@ def with_next_heartbeat(
 
 def arrival_intervals(
     heartbeats: DataFrame,
+    timeout: int,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
 ) -> DataFrame:
     """First arrival per tenant and second, with the target seconds it answers.
 
     Columns: ``service, service_path, bucket, lo, hi, first`` where
-    ``first`` is ``(ts, seq, pos)`` of the first heartbeat at second ``hi``
+    ``first`` is ``(ts, seq, pos)`` of the first heartbeat after second ``lo``
     and every target second in ``[lo, hi]`` resolves to it.
     """
     firsts = heartbeats.groupBy(*TENANT, "sec").agg(
@@ -84,18 +86,13 @@ def arrival_intervals(
         "prev_sec",
         number_segment("sec", segment_seconds),
     )
+    # No deadline lies further from the arrival before than the timeout and a second.
     lo = F.coalesce(F.col("prev_sec") + 1, F.col("sec"))
+    hi = F.least(F.col("sec"), lo + timeout)
+    intervals = with_prev.select(*TENANT, lo.alias("lo"), hi.alias("hi"), "first")
     b = F.lit(bucket_seconds)
-    intervals = with_prev.select(
-        *TENANT,
-        lo.alias("lo"),
-        F.col("sec").alias("hi"),
-        "first",
-    )
-    return intervals.withColumn(
-        "bucket",
-        F.explode(F.sequence(F.floor(F.col("lo") / b), F.floor(F.col("hi") / b))),
-    )
+    buckets = F.sequence(F.floor(F.col("lo") / b), F.floor(F.col("hi") / b))
+    return intervals.withColumn("bucket", F.explode(buckets))
 
 
 def timeout_episodes(
@@ -113,12 +110,13 @@ def timeout_episodes(
     """
     hb = with_next_heartbeat(heartbeats, segment_seconds)
     target = F.col("sec") + F.lit(timeout + 1)
-    hb = hb.withColumn("target", target).withColumn(
-        "bucket", F.floor(F.col("target") / F.lit(bucket_seconds))
-    )
-    intervals = arrival_intervals(heartbeats, bucket_seconds, segment_seconds)
+    # A heartbeat followed by another in time can't be the last before a silence.
+    silent = F.col("next").isNull() | (F.col("next.ts") >= F.timestamp_seconds("target"))
+    hb = hb.withColumn("target", target).where(silent)
+    hb = hb.withColumn("bucket", F.floor(F.col("target") / F.lit(bucket_seconds)))
+    intervals = arrival_intervals(heartbeats, timeout, bucket_seconds, segment_seconds)
     joined = hb.join(intervals, [*TENANT, "bucket"], "inner").where(
-        (F.col("target") >= F.col("lo")) & (F.col("target") <= F.col("hi"))
+        F.col("target").between(F.col("lo"), F.col("hi"))
     )
     noticed = F.col("first")
     nxt = F.struct(F.col("next.ts"), F.col("next.seq"), F.col("next.pos"))

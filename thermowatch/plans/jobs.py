@@ -261,7 +261,7 @@ def _measure_stage(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
                 F.col("object_id").alias("detail"), "reason")
         )
     )
-    append_new(quarantine, f"{out}/quarantine/measures", ["seq", "pos", "reason"])
+    append_new(quarantine, f"{out}/quarantine/measures", ["seq", "pos", "detail", "reason"])
     return resolved
 
 
@@ -274,7 +274,7 @@ def measure_ingest_job(
     pairs = ms.attribute_updates(resolved)
     statics = ms.static_attribute_updates(resolved).withColumn("pos", F.lit(None).cast("int"))
     updates = pairs.unionByName(statics.select(*ms.UPDATE_COLUMNS))
-    append_new(updates, f"{out}/updates", ["seq", "attr_name"])
+    append_new(updates, f"{out}/updates", ["seq", "pos", "attr_name"])
     return spark.read.parquet(f"{out}/updates")
 
 
@@ -372,7 +372,7 @@ def history_archive_job(
     append_history(raw, f"{out}/history")
     bad = nt.quarantined_bodies(nt.parse_notifications(raw, ()))
     append_new(bad, f"{out}/quarantine/notifications", ["seq"])
-    return spark.read.parquet(f"{out}/history").select(*HISTORY_COLUMNS)
+    return spark.read.schema(history_rows(raw).schema).parquet(f"{out}/history").select(*HISTORY_COLUMNS)
 
 
 def subscription_routing_job(

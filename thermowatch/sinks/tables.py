@@ -3,7 +3,7 @@
 ``append_new`` appends only rows whose key is not in the table yet, so a job
 can be rerun, or fed input in slices, without leaving copies. When the table
 is partitioned, only the partitions the new rows fall in are read to find
-existing keys (their values are a handful per batch: tenants times days).
+existing keys.
 
 ``VersionedTable`` keeps a table that is replaced as a whole (current
 state) as numbered versions plus a commit log: a version becomes visible
@@ -15,17 +15,36 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+def read_if_exists(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None
+) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet.
+
+    With ``schema``, partition columns keep their type, whatever their values look like.
+    """
+    reader = spark.read.format(fmt)
     try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        return None
+        return (reader.schema(schema) if schema else reader).load(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _matching(rows: DataFrame, others: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+    """Join on equal ``cols``, where null equals null."""
+    others = others.select(*[F.col(c).alias(f"_other_{c}") for c in cols])
+    same = [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in cols]
+    return rows.join(others, reduce(and_, same), how)
 
 
 def append_new(
@@ -35,23 +54,13 @@ def append_new(
     partition_cols: Sequence[str] | None = None,
 ) -> None:
     """Append rows of ``df`` whose key is not yet stored at ``path``."""
-    spark = df.sparkSession
     rows = df.dropDuplicates(list(key_cols))
-    existing = read_if_exists(spark, path)
+    existing = read_if_exists(df.sparkSession, path, schema=df.schema)
     if existing is not None:
         if partition_cols:
-            touched = rows.select(*partition_cols).distinct().collect()
-            if not touched:
-                return
-            cond = None
-            for r in touched:
-                term = None
-                for c in partition_cols:
-                    t = F.col(c) == F.lit(r[c])
-                    term = t if term is None else term & t
-                cond = term if cond is None else cond | term
-            existing = existing.where(cond)
-        rows = rows.join(existing.select(*key_cols), list(key_cols), "left_anti")
+            touched = rows.select(*partition_cols).distinct()
+            existing = _matching(existing, touched, partition_cols, "left_semi")
+        rows = _matching(rows, existing.select(*key_cols), key_cols, "left_anti")
     writer = rows.write.mode("append")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
@@ -88,7 +97,7 @@ class VersionedTable:
         log = read_if_exists(self.spark, self.commits)
         if log is None:
             return None
-        row = log.agg(F.max_by("version", "committed_at").alias("v")).first()
+        row = log.agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
 
     def read(self) -> DataFrame | None:
