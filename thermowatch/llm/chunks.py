@@ -15,13 +15,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once, and entries of a task's word table.
-SLICE_BYTES = 4 << 20
-MAX_WORDS = 400_000
+SLICE_BYTES = 2 << 20
+MAX_WORDS = 200_000
+
+
+def column(batch: pa.RecordBatch, name: str) -> pa.Array:
+    """A column, or the field of that name in a struct column ``row``."""
+    return batch[name] if name in batch.schema.names else pc.struct_field(batch["row"], name)
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``SLICE_BYTES`` of text, one row at least."""
-    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[text]), 0), dtype=np.int64))
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(column(batch, text)), 0), dtype=np.int64))
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0

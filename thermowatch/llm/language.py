@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from thermowatch.llm.chunks import slices
+from thermowatch.llm.chunks import column, slices
+from thermowatch.llm.tables import packed_row
 
 UNKNOWN = "und"
 BINS = 1 << 17
@@ -135,7 +136,10 @@ def mixtures(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, which replace columns of those names."""
+    """``docs`` with ``lang_pred`` and ``score``, which replace columns of those names.
+
+    The rows may also come packed in one struct column ``row``.
+    """
     docs = docs.drop("lang_pred", "score")
     schema = StructType(
         [*docs.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())]
@@ -144,8 +148,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
-            main, score = mixtures(model, part["text"])
-            letters = pc.match_substring_regex(pc.fill_null(part["text"], ""), r"\p{L}")
+            texts = column(part, "text")
+            main, score = mixtures(model, texts)
+            letters = pc.match_substring_regex(pc.fill_null(texts, ""), r"\p{L}")
             main = np.where(np.asarray(letters), main, -1)
             new = [pa.array(names[main], pa.string()), pa.array(np.where(main < 0, 0.0, score))]
             yield pa.RecordBatch.from_arrays([*part.columns, *new], names=schema.names)
@@ -155,5 +160,5 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 def keep_identified(docs: DataFrame, least: float = 0.4) -> DataFrame:
     """The rows of ``docs``, unchanged, of which one language makes up ``least`` or more."""
-    found = identify(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"), learn(docs))
+    found = identify(docs.select(packed_row(docs).alias("row")), learn(docs))
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
