@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from thermowatch.operators import measures as ms
 from thermowatch.operators import registry as rg
+from thermowatch.operators import timeout
+from thermowatch.operators.readings import heartbeats
 from thermowatch.sources import measures as src
 from thermowatch.sources.tables import read_table
 
@@ -90,3 +92,16 @@ def measure_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
         "pos", F.lit(None).cast("int")
     )
     return pairs.unionByName(statics.select(*ms.UPDATE_COLUMNS))
+
+
+def measure_timeout_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silence and return alerts per device, from the measures that update an entity."""
+    updates = resolved_measure_updates(spark, tables_dir)
+    # The detector watches entities; here each device is one.
+    beats = updates.select(
+        "seq", "ts", "service", "service_path", F.col("device_id").alias("entity_id"), F.lit(0).alias("pos")
+    ).distinct()
+    alerts = timeout.timeout_alerts(heartbeats(beats)).withColumnRenamed("entity_id", "device_id")
+    device = ["service", "service_path", "device_id"]
+    named = alerts.join(_holding(spark, tables_dir).select(*device, "entity_id"), device)
+    return named.select(*device, "entity_id", "ts", "seq", "kind")
