@@ -390,7 +390,7 @@ lw AS (
 lt AS (
   SELECT service, service_path, entity_id, kind = 'timeout' AS silent
   FROM (SELECT *, row_number() OVER (PARTITION BY service, service_path, entity_id
-                                     ORDER BY ts DESC, seq DESC) AS rn FROM ta)
+                                     ORDER BY ts DESC, seq DESC, kind) AS rn FROM ta)
   WHERE rn = 1
 )
 SELECT k.service, k.service_path, k.entity_id,
