@@ -185,6 +185,26 @@ def test_context_state_job_rerun_and_slices(spark, medium_dir, scratch_dir):
     assert _rows(merged.select(*cx.STATE_COLUMNS)) == first
 
 
+def test_context_state_job_gives_the_same_tables_on_slices(spark, medium_dir, scratch_dir):
+    names = ("entity_creates", "notifications", "attr_changes")
+    for name in names:
+        table = read_table(spark, medium_dir, name)
+        cut = table.approxQuantile("seq", [0.5], 0.0)[0]
+        table.where(F.col("seq") > cut).write.parquet(f"{scratch_dir}/late/{name}.parquet")
+        table.where(F.col("seq") <= cut).write.parquet(f"{scratch_dir}/early/{name}.parquet")
+    expected = {
+        "create_conflicts": _rows(context.create_conflicts(spark, medium_dir).select("seq", "reason")),
+        "change_rejects": _rows(context.change_rejects(spark, medium_dir).select("seq", "reason")),
+    }
+    for order in (("late", "early"), ("early", "late")):
+        out = f"{scratch_dir}/{order[0]}_first"
+        for part in order:
+            state = jobs.context_state_job(spark, f"{scratch_dir}/{part}", out)
+        assert_same_rows(state, medium_dir, context_sql.CURRENT_CONTEXT_SQL)
+        for name, rows in expected.items():
+            assert rows and _rows(spark.read.parquet(f"{out}/{name}").select("seq", "reason")) == rows
+
+
 def test_alert_outbox_query_is_stable_across_reruns(spark, small_dir, scratch_dir):
     first = jobs.alert_outbox(spark, small_dir, scratch_dir)
     rows = {(r.message_id, r.detector, r.text) for r in first.collect()}

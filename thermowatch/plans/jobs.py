@@ -435,11 +435,7 @@ def merge_into_state(state: VersionedTable, writes: DataFrame) -> DataFrame:
         batch = cx.merge_components(
             previous.select(*cx.ATTR_KEY, "last_write", "last_change").unionByName(batch)
         )
-    visible = cx.state_from_components(batch)
-    table = batch.select(*cx.ATTR_KEY, "last_write", "last_change").join(
-        visible, cx.ATTR_KEY, "left"
-    )
-    state.write(table)
+    state.write(cx.with_current_value(batch))
     return read_state(state)
 
 
@@ -454,17 +450,36 @@ def read_state(state: VersionedTable) -> DataFrame | None:
 def context_state_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Creates, notifications and direct writes merged into a current-state table."""
+    """Creates, notifications and direct writes merged into a current-state table.
+
+    The input may come in slices, in any order, one run each. A later slice can
+    still bring the create that holds an entity, or the write that a change
+    builds on. All creates and changes are therefore kept and judged again;
+    of notifications only the first and the last write of each attribute are.
+    """
     out = _out(spark, out_dir, "context_state_job")
-    raw_creates = read_table(spark, tables_dir, "entity_creates")
-    parsed = cr.parse_creates(raw_creates)
+    append_new(read_table(spark, tables_dir, "entity_creates"), f"{out}/creates", ["seq"])
+    parsed = cr.parse_creates(spark.read.parquet(f"{out}/creates"))
     holding = cr.holding_creates(parsed)
-    append_new(cr.create_conflicts(parsed, holding), f"{out}/create_conflicts", ["seq"])
-    changes = read_table(spark, tables_dir, "attr_changes").dropDuplicates(["seq"])
+    overwrite(cr.create_conflicts(parsed, holding), f"{out}/create_conflicts")
+    created = _write_read(cx.create_writes(cr.created_attributes(holding)), f"{out}/created")
+
     notifications = read_table(spark, tables_dir, "notifications")
-    base = context_writes(notifications, None, cr.created_attributes(holding))
-    evaluated = cx.evaluate_changes(base, changes)
-    append_new(cx.rejected_changes(evaluated), f"{out}/change_rejects", ["seq"])
+    notified = _write_read(context_writes(notifications, None, None), f"{out}/notified")
+    first = VersionedTable(spark, f"{out}/first_writes")
+    before = first.read()
+    first.write(cx.first_writes(notified if before is None else
+                                before.unionByName(cx.first_writes(notified))))
+    changes = read_table(spark, tables_dir, "attr_changes").dropDuplicates(["seq"])
+    append_new(changes, f"{out}/changes", ["seq"])
+    known = first.read().unionByName(cx.first_writes(created))
+    refused = cx.refused_changes(spark.read.parquet(f"{out}/changes"), known)
+    overwrite(refused, f"{out}/change_rejects")
+
+    updates = VersionedTable(spark, f"{out}/updates")
+    merge_into_state(updates, notified.unionByName(cx.change_writes(changes)))
+    components = updates.read().select(*cx.ATTR_KEY, "last_write", "last_change")
+    components = cx.merge_components(components.unionByName(cx.state_components(created)))
     state = VersionedTable(spark, f"{out}/state")
-    writes = context_writes(notifications, changes, cr.created_attributes(holding))
-    return merge_into_state(state, writes).select(*STATE_TABLE_COLUMNS)
+    state.write(cx.state_from_components(components))
+    return state.read().select(*STATE_TABLE_COLUMNS)
