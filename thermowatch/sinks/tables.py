@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 
 def read_if_exists(
-    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | str | None = None
 ) -> DataFrame | None:
     """The table at ``path``, or None if nothing was written there yet.
 

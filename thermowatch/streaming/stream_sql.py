@@ -1,36 +1,25 @@
 """Reference SQL for the stream jobs whose final output a query can state.
 
-After a run over everything landed, a stream has released what its
-watermark (largest event time minus the 30 minutes of lateness) has passed:
-the batch result restricted to alerts before the watermark, or to windows
-that end at or before it. Written for DuckDB over views named after the
-landed tables; the test suite compares the stream output with it.
+After a run over everything landed, the silence alerts are those of the batch
+query, and the windows are those that end at or before the watermark (largest
+notification time minus the 30 minutes of lateness). Written for DuckDB over views
+named after the landed tables; the test suite compares the stream output with it.
 """
 
-from thermowatch.plans.detectors_sql import (
-    HEARTBEATS_SQL,
-    TIMEOUT_ALERTS_DEADLINE_SQL,
-    WINDOW_DELTAS_CTE,
-)
+from thermowatch.plans.detectors_sql import TIMEOUT_ALERTS_DEADLINE_SQL, WINDOW_DELTAS_CTE
 
 TIMEOUT_ALERT_STREAM_SQL = (
     "WITH alerts AS ("
     + TIMEOUT_ALERTS_DEADLINE_SQL
-    + "), last_beat AS ("
-    + HEARTBEATS_SQL
-    + r""" SELECT max(ts) AS m FROM heartbeats)
-SELECT service, service_path, entity_id, ts, seq, kind FROM alerts
-WHERE ts < (SELECT m FROM last_beat) - INTERVAL 30 MINUTE
-"""
+    + ") SELECT service, service_path, entity_id, ts, seq, kind FROM alerts"
 )
 
 WINDOW_DELTA_STREAM_SQL = (
     WINDOW_DELTAS_CTE
-    + r""",
-last_reading AS (SELECT max(ts) AS m FROM readings)
+    + r"""
 SELECT service, service_path, entity_id, window_start, window_end, first_value, last_value,
        n_readings, delta
 FROM window_deltas
-WHERE window_end <= (SELECT m FROM last_reading) - INTERVAL 30 MINUTE
+WHERE window_end <= (SELECT max(ts) FROM notifications) - INTERVAL 30 MINUTE
 """
 )
