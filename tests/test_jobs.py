@@ -227,3 +227,14 @@ def test_append_keeps_null_keys_single_and_text_partitions_text(spark, scratch_d
         append_new(part, scratch_dir, ["seq", "pos", "service"], ["service"])
     stored = spark.read.schema(df.schema).parquet(scratch_dir).select(df.columns).collect()
     assert sorted(map(str, stored)) == sorted(map(str, df.collect()))
+
+
+def test_partitioned_writes_leave_one_file_for_each_small_partition(spark, scratch_dir):
+    from thermowatch.sinks.tables import append_new, overwrite_partitions
+
+    df = spark.range(0, 3000, 1, 8).withColumn("service", F.concat(F.lit("s"), F.col("id") % 3))
+    append_new(df, f"{scratch_dir}/a", ["id"], ["service"])
+    overwrite_partitions(df, f"{scratch_dir}/b", ["service"])
+    for name in "ab":
+        files = spark.read.parquet(f"{scratch_dir}/{name}").select(F.input_file_name()).distinct()
+        assert files.count() == 3

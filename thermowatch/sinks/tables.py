@@ -19,7 +19,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,17 @@ def _matching(rows: DataFrame, others: DataFrame, cols: Sequence[str], how: str)
     return rows.join(others, reduce(and_, same), how)
 
 
+def _writer(df: DataFrame, mode: str, partition_cols: Sequence[str] | None) -> DataFrameWriter:
+    """A writer that leaves few files in each partition of the table.
+
+    Rows are brought together by partition first; adaptive execution splits large ones.
+    """
+    if not partition_cols:
+        return df.write.mode(mode)
+    together = df.hint("rebalance", *[F.col(c) for c in partition_cols])
+    return together.write.mode(mode).partitionBy(*partition_cols)
+
+
 def append_new(
     df: DataFrame,
     path: str,
@@ -61,28 +72,18 @@ def append_new(
             touched = rows.select(*partition_cols).distinct()
             existing = _matching(existing, touched, partition_cols, "left_semi")
         rows = _matching(rows, existing.select(*key_cols), key_cols, "left_anti")
-    writer = rows.write.mode("append")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
+    _writer(rows, "append", partition_cols).parquet(path)
 
 
 def overwrite(df: DataFrame, path: str, partition_cols: Sequence[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
+    _writer(df, "overwrite", partition_cols).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace only the partitions ``df`` has rows for; others stay."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    writer = _writer(df, "overwrite", partition_cols)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 class VersionedTable:
