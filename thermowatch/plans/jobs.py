@@ -389,7 +389,7 @@ def subscription_routing_job(
     )
     deliveries = rt.routed_attribute_rows(rt.route_subscriptions(entities, rules))
     overwrite_partitions(deliveries, f"{out}/deliveries", ["sub_id"])
-    return spark.read.parquet(f"{out}/deliveries").select(
+    return spark.read.schema(deliveries.schema).parquet(f"{out}/deliveries").select(
         "seq", "pos", "sub_id", "ts", "service", "service_path", "entity_id", "attr_name",
         "attr_type", "attr_value",
     )
