@@ -9,6 +9,8 @@ from thermowatch.session import new_run_dir
 
 #: The characters that separate words: space, and tab to carriage return.
 SPACES = r"\x20\x09-\x0D"
+#: Spark's setting that removes the shuffle files of a query once it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,10 +21,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it back.
 
     Cuts the lineage: what follows reads the files, so a lost executor costs a
-    reread and not the work that made the rows.
+    reread and not the work that made the rows. The shuffle files behind the
+    table are of no more use then, so Spark removes them at once.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP)
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
