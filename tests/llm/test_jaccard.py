@@ -86,7 +86,7 @@ def test_tree_links_what_all_pairs_link():
         for i in range(len(sets)):
             for j in range(i):
                 if signatures.similar(sets[i], sets[j]):
-                    a, b = (np.frombuffer(signatures.bitmap(sets[k]), np.uint64) for k in (i, j))
+                    a, b = (np.frombuffer(signatures.parities(sets[k]), np.uint64) for k in (i, j))
                     assert signatures.may_be_similar(a, b)
                     want[want == max(want[i], want[j])] = min(want[i], want[j])
         assert (signatures.link(sets) == want).all()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from thermowatch.llm.chunks import slices
 from thermowatch.llm.components import components
-from thermowatch.llm.signatures import PERCENT, bitmap, link, may_be_similar, similar
+from thermowatch.llm.signatures import PERCENT, link, may_be_similar, parities, similar
 from thermowatch.llm.tables import packed_row, saved
 
 #: Bins of the table of token counts, and bits of the filters for documents.
@@ -219,24 +219,25 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = PERCENT) -> Da
 
     known = components(links)
     label = F.coalesce("component", "doc_id")
-    labelled = (
+    labels = (
         firsts.select("doc_id", "n_shingles")
         .join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .join(sets.select("doc_id", "rare"), "doc_id")
-        .select("doc_id", "n_shingles", label.alias("label"), "rare")
+        .select("doc_id", "n_shingles", label.alias("label"))
     )
+    rare = sets.select("doc_id", "rare")
     shared = (
-        labelled.select("label", F.explode("rare").alias("token"))
+        labels.join(rare, "doc_id")
+        .select("label", F.explode("rare").alias("token"))
         .groupBy("token")
         .agg(F.min("label").alias("low"), F.max("label").alias("high"))
         .where("low < high")
     )
     shared = saved(shared.select("token"), "tokens")
-    left = _with_tokens(labelled, _filter_of(shared, _token_slot("token")))
-    left = saved(left.join(shared, "token"), "open")
+    left = _with_tokens(rare, _filter_of(shared, _token_slot("token"))).join(shared, "token")
+    left = saved(left.join(labels, "doc_id"), "open")
     if not left.isEmpty():
         open_docs = _filter_of(left.select("doc_id").distinct(), _slot("doc_id"))
-        bitmaps = saved(_sets(docs, size, percent, open_docs, None, bitmap).drop("rare"), "bitmaps")
+        bitmaps = saved(_sets(docs, size, percent, open_docs, None, parities).drop("rare"), "bitmaps")
         # First one document of each token meets the others, which links most of what is left.
         one = F.min(F.struct("doc_id", "n_shingles", "label")).alias("one")
         probes = left.groupBy("token").agg(one).select("token", "one.*")
@@ -263,7 +264,7 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = PERCENT) -> Da
     )
 
 
-def _with_tokens(labelled: DataFrame, wanted: np.ndarray) -> DataFrame:
+def _with_tokens(rare: DataFrame, wanted: np.ndarray) -> DataFrame:
     """One row per document and rare token, for the tokens that pass the filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,11 +272,10 @@ def _with_tokens(labelled: DataFrame, wanted: np.ndarray) -> DataFrame:
             tokens = np.asarray(batch["rare"].flatten())
             row = np.repeat(np.arange(len(batch)), np.diff(np.asarray(batch["rare"].offsets)))
             chosen = _passes(wanted, tokens & (FILTER_BITS - 1))
-            rows = batch.select(["doc_id", "n_shingles", "label"]).take(pa.array(row[chosen]))
-            columns = [pa.array(tokens[chosen], pa.int64()), *rows.columns]
-            yield pa.RecordBatch.from_arrays(columns, names=["token", *rows.schema.names])
+            columns = [pa.array(tokens[chosen], pa.int64()), batch["doc_id"].take(pa.array(row[chosen]))]
+            yield pa.RecordBatch.from_arrays(columns, names=["token", "doc_id"])
 
-    return labelled.mapInArrow(run, "token long, doc_id long, n_shingles long, label long")
+    return rare.mapInArrow(run, "token long, doc_id long")
 
 
 def _passing(pairs: DataFrame, table: DataFrame, test: Callable, percent: int) -> DataFrame:

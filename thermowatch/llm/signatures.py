@@ -26,22 +26,24 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
-def bitmap(tokens: np.ndarray) -> bytes:
-    """The number of tokens, then a bitmap with two to four bits for each."""
-    bits = 1 << max(6, int(2 * len(tokens)).bit_length())
-    flags = np.zeros(bits, np.uint8)
-    flags[(tokens & np.uint64(bits - 1)).astype(np.int64)] = 1
-    return np.uint64(len(tokens)).tobytes() + np.packbits(flags, bitorder="little").tobytes()
+def parities(tokens: np.ndarray) -> bytes:
+    """The number of tokens, then a bitmap: does an odd number of them fall on this bit?
+
+    It has half a bit to one bit for each token.
+    """
+    bits = 1 << max(6, len(tokens).bit_length() - 1)
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.uint64(len(tokens)).tobytes() + np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
 def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
-    """False only if the sets behind two bitmaps can't be similar."""
-    n, m, a, b = int(a[0]), int(b[0]), a[1:], b[1:]
+    """False only if the sets behind two bitmaps of ``parities`` can't be similar."""
+    both, a, b = int(a[0]) + int(b[0]), a[1:], b[1:]
     size = min(len(a), len(b))
-    a, b = (np.bitwise_or.reduce(x.reshape(-1, size), axis=0) for x in (a, b))
-    # Each bit that only one has stands for a token that the other lacks.
-    most = min(n - int(np.bitwise_count(a & ~b).sum()), m - int(np.bitwise_count(b & ~a).sum()))
-    return (100 + percent) * most >= percent * (n + m)
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, size), axis=0) for x in (a, b))
+    # Each bit that differs stands for at least one token that only one of them has.
+    apart = int(np.bitwise_count(a ^ b).sum())
+    return 100 * (both - apart) >= percent * (both + apart)
 
 
 class SignatureTree:
