@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermowatch.functions.text import keep_number_text
+from thermowatch.sources.notifications import attribute_rows, entities_from_raw
 
 # Made-up bodies, not real traffic: bare numbers, an escaped key inside a
 # string, odd spacing, nested values, and numbers JSON does not allow.
@@ -32,3 +33,28 @@ def test_parsed_value_keeps_written_text(spark):
     df = spark.createDataFrame([('{"value": 9.40}',)], "body string")
     parsed = df.select(F.from_json(keep_number_text(F.col("body")), "struct<value:string>"))
     assert parsed.first()[0]["value"] == "9.40"
+
+
+# Made-up attribute values: nested numbers, spacing, escapes, brackets inside strings.
+NESTED = [
+    '{"lat": 9.40}',
+    "[1.50, 2]",
+    '{"value":7}',
+    '{"value" : {"value": [1e2, "]"]},\n\t"b": "a \\\\ \\" } é"}',
+    "[]",
+    "[" * 12 + "0.10" + "]" * 12,
+    "-0.50",
+    "true",
+]
+
+
+@pytest.mark.parametrize("value", NESTED)
+def test_nested_values_keep_their_written_text(spark, value):
+    entity = f'{{"id":"e","type":"T","a":{{"type":"X","value": {value} ,"metadata":{{}}}},"value":{{"value":{value}}},"z":{{"value":2.0}}}}'
+    body = f'{{"subscriptionId":"s","data":[{entity},{entity}]}}'
+    raw = spark.createDataFrame(
+        [(1, "t", "/", body)], "seq long, service string, service_path string, body string"
+    ).withColumn("ts", F.timestamp_seconds(F.lit(0)))
+    rows = attribute_rows(entities_from_raw(raw)).collect()
+    found = sorted((r["pos"], r["attr_name"], r["attr_value"]) for r in rows)
+    assert found == [(p, n, v) for p in (0, 1) for n, v in (("a", value), ("value", value), ("z", "2.0"))]

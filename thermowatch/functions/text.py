@@ -1,10 +1,11 @@
 """Text and JSON helpers.
 
-JSON documents are parsed with ``from_json``. Its parser re-renders bare
-numbers (``9.40`` comes back as ``9.4``), but attribute values must keep the
-text they were written with. ``keep_number_text`` therefore wraps every bare
-number that is the value of a ``"value"`` member in quotes before parsing,
-so the parsed value is the written text.
+JSON documents are parsed with ``from_json``. Its parser re-renders numbers,
+objects and arrays (``9.40`` comes back as ``9.4``, ``[1.50, 2]`` as
+``[1.5,2]``), but attribute values must keep the text they were written with.
+``keep_value_text`` therefore turns every number, object or array that is the
+value of a ``"value"`` member into a JSON string before parsing, so the
+parsed value is the written text.
 """
 
 from __future__ import annotations
@@ -22,12 +23,44 @@ _BARE_VALUE_NUMBER = (
     r"(?=\s*[,}\]])"
 )
 
+# An object or array right after such a key, with up to NESTING levels inside.
+NESTING = 12
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_inside = rf'(?:[^"\[\]{{}}]++|{_STRING})*+'
+for _ in range(NESTING):
+    _inside = rf'(?:[^"\[\]{{}}]++|{_STRING}|[\[{{]{_inside}[\]}}])*+'
+_NESTED_KEY = r'"value"(?<!\\"value")\s*:\s*[\[{]'
+_NESTED_VALUE = r'(?s)("value"(?<!\\"value")\s*:\s*)' + rf"([\[{{]{_inside}[\]}}])"
+# JSON allows no bare control character, so none can be part of a valid body.
+_CUT = "\x01"
+
 
 def keep_number_text(body: Column) -> Column:
     """Quote bare numeric ``"value"`` members so parsing keeps their text."""
     return F.regexp_replace(body, _BARE_VALUE_NUMBER, '$1"$2"')
 
 
+def keep_value_text(body: Column) -> Column:
+    """Turn ``"value"`` members that are not strings into strings of their written text.
+
+    ``true``, ``false`` and ``null`` stay. Values with more than ``NESTING``
+    levels inside stay too, and come back as the parser renders them.
+    """
+    parts = F.split(F.regexp_replace(body, _NESTED_VALUE, f"$1{_CUT}$2{_CUT}"), _CUT)
+    joined = F.array_join(
+        F.transform(parts, lambda p, i: F.when(i % 2 == 1, _quoted(p)).otherwise(keep_number_text(p))), ""
+    )
+    nested = body.rlike(_NESTED_KEY) & ~F.contains(body, F.lit(_CUT))
+    return F.when(nested, joined).otherwise(keep_number_text(body))
+
+
+def _quoted(text: Column) -> Column:
+    """``text`` as a JSON string."""
+    for char, escaped in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+        text = F.replace(text, F.lit(char), F.lit(escaped))
+    return F.concat(F.lit('"'), text, F.lit('"'))
+
+
 def strip_ws(col: Column) -> Column:
     """Remove surrounding white space, newlines and tabs included."""
     return F.regexp_replace(col, r"^\s+|\s+$", "")
@@ -48,3 +81,12 @@ def parse_attribute(raw: Column) -> Column:
     entity are not attributes.
     """
     return F.when(is_json_object_text(raw), F.from_json(raw, ATTRIBUTE_SCHEMA))
+
+
+def parse_named_attribute(name: Column, raw: Column) -> Column:
+    """Parse the raw text of the attribute ``name``, which is a JSON object.
+
+    An attribute may itself be called ``value``. Its whole object was kept as
+    written then, so the value in it is yet to be kept.
+    """
+    return F.from_json(F.when(name == "value", keep_value_text(raw)).otherwise(raw), ATTRIBUTE_SCHEMA)

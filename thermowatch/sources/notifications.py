@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermowatch.functions.text import (
-    ATTRIBUTE_SCHEMA,
     is_json_object_text,
-    keep_number_text,
+    keep_value_text,
     parse_attribute,
+    parse_named_attribute,
 )
 
 LANDING = ["seq", "ts", "service", "service_path"]
@@ -58,7 +58,7 @@ def parse_notifications(raw: DataFrame, attributes: Sequence[str] | None = None)
     materialised.
     """
     schema = _FULL_ENVELOPE if attributes is None else _pruned_envelope(attributes)
-    doc = F.from_json(keep_number_text(F.col("body")), schema)
+    doc = F.from_json(keep_value_text(F.col("body")), schema)
     # The envelope comes out of a generator, so its fields are plain input
     # columns for later operators: a filter on ``data`` cannot be rewritten
     # into one that parses the body again.
@@ -76,7 +76,7 @@ def _attribute_map_full(ent: Column) -> Column:
     members = F.map_filter(
         ent, lambda k, v: (~k.isin("id", "type")) & is_json_object_text(v)
     )
-    return F.transform_values(members, lambda k, v: F.from_json(v, ATTRIBUTE_SCHEMA))
+    return F.transform_values(members, parse_named_attribute)
 
 
 def _attribute_map_pruned(ent: Column, attributes: Sequence[str]) -> Column:
