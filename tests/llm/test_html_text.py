@@ -39,3 +39,19 @@ def test_written_pages(spark):
     assert found[2].text == found[3].text == ""
     assert found[5].text == TEXT[: TEXT.index("Last") + 4]
     assert html_text.extract(pages.limit(0)).count() == 0
+
+
+def test_pages_may_leave_out_the_end_of_the_head():
+    head = "</head>\n<body>"
+    changed = [PAGE.replace(head, x) for x in ("<body>", "\n", "<noscript><link href='x'><body>")]
+    changed.append(PAGE.replace("<head>", "<head><head>").replace(head, "<body>"))
+    changed.append(PAGE.replace("</head>", "<template><body>no</template></head>"))
+    assert html_text.main_texts(html_text.trained(), changed) == [TEXT] * len(changed)
+    plain = html_text.Page("<head><title>T</title>\n Some <b>words</b> <p>and more")
+    assert plain.text([True] * len(plain.tags)) == "Some words and more"
+
+
+def test_self_closed_drawings_hide_nothing_after_them():
+    for drawing in ("<svg/>", '<svg class="x" />', "<svg><title/><g><path d='M0'/></g>no</svg>"):
+        page = html_text.Page(f"<div><p>Before {drawing} and after</p></div>")
+        assert page.text([True] * len(page.tags)) == "Before and after"

@@ -42,6 +42,10 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("script style head template noscript svg iframe select textarea button title".split())
 RAW = set("script style title textarea".split())
+#: Any other element, or text, ends a head that is still open.
+IN_HEAD = set("html head base basefont bgsound link meta noframes noscript script style template title".split())
+#: Within these, and for themselves, a slash at the end of a tag closes the element.
+FOREIGN = {"svg", "math"}
 #: A new element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 BLOCKS_END_P = set(
@@ -75,6 +79,8 @@ class Page:
             tag = m[2]
             if tag is None:
                 if m[0][0] != "<" or m[0] == "<":
+                    if stack[-1][0] == "head" and m[0].strip():
+                        node, hidden = self._leave_head(stack, hidden)
                     if not hidden:
                         self.texts.append((node, html.unescape(m[0])))
                         links.append(linked)
@@ -93,12 +99,16 @@ class Page:
                 if tag not in INLINE:
                     self._gap(node, links)
                 continue
+            if hidden and tag not in IN_HEAD and (tag == "body" or stack[-1][0] == "head"):
+                node, hidden = self._leave_head(stack, hidden)
             if tag in INLINE:
                 linked = 1 if tag == "a" else linked
                 continue
             self._gap(node, links)
             if tag in VOID or tag in ("html", "body"):
                 continue
+            if m[3].endswith("/") and (tag in FOREIGN or any(t in FOREIGN for t, _ in stack)):
+                continue
             over = {"p"} if tag in BLOCKS_END_P else ENDS.get(tag, ())
             while stack[-1][0] in over:
                 stack.pop()
@@ -115,6 +125,16 @@ class Page:
             stack.append((tag, node))
         self.linked = links
 
+    @staticmethod
+    def _leave_head(stack: list[tuple[str, int]], hidden: int) -> tuple[int, int]:
+        """Close an open head with all in it; the node then open and the number of hidden elements."""
+        names = [t for t, _ in stack]
+        if "head" in names and "template" not in names:
+            for t in names[names.index("head") :]:
+                stack.pop()
+                hidden -= t in HIDDEN
+        return stack[-1][1], hidden
+
     def _gap(self, node: int, links: list[int]) -> None:
         self.texts.append((node, " "))
         links.append(0)
