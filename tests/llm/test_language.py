@@ -34,3 +34,15 @@ def test_pipeline_form_keeps_rows_as_they_are(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string")
     assert sorted(tuple(r) for r in language.keep_identified(docs).collect()) == rows[:20]
     assert language.keep_identified(docs.limit(0)).count() == 0
+
+
+def test_languages_without_labels_are_left_out(spark):
+    rng = random.Random(11)
+    rows = [(i, text(rng, x), x) for i, x in enumerate(["aa", "bb"] * 100)]
+    rows += [(300 + i, text(rng, x), None) for i, x in enumerate(["aa", "bb"] * 20)]
+    rows += [(400, text(rng, "aa") + " " + text(rng, "bb"), None), (401, text(rng, "aa", 2), None)]
+    # Made-up numbers and keys.
+    rows += [(402, text(rng, "aa") + " 4716 2210 93ab41c07 5" * 20, None)]
+    other = [(500 + i, text(rng, "cc"), None) for i in range(40)]
+    docs = spark.createDataFrame(rows + other, "doc_id long, text string, lang string")
+    assert sorted(tuple(r) for r in language.keep_identified(docs).collect()) == rows

@@ -9,6 +9,10 @@ within that set gives the prediction and its score.
 
 Texts that are null or hold no letter get ``und`` and score 0, as do all texts
 where no language could be learned.
+
+The proportions only compare the learned languages. Whether a text is in any of them
+shows in the mean log-likelihood of its trigrams: ``learn_fits`` measures it on labelled
+texts that weren't learned from, and a text far below those of its language is in another.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ BINS = 1 << 17
 SAMPLE_DOCS = 2000
 EM_ROUNDS = 6
 PENALTY = 2.0
+#: The mean log-likelihood of so few trigrams is as much chance as it is the text's own.
+FEW_GRAMS = 100
+#: Labelled texts count as spread by this much at least, in log-likelihood a trigram.
+LEAST_SPREAD = 0.5
 
 
 @dataclass
@@ -53,6 +61,13 @@ def _trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return bins, np.cumsum(lengths) - lengths
 
 
+def _without_digits(words: list[str]) -> np.ndarray:
+    """Which of the trigrams of ``_trigrams`` hold no digit."""
+    signs = np.frombuffer(f" {' '.join(words)}  ".encode("utf-32-le"), "<u4")
+    digit = (signs >= ord("0")) & (signs <= ord("9"))
+    return ~(digit[:-2] | digit[1:-1] | digit[2:])
+
+
 def _words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct lower-case words, their codes in order, and each text's number of words."""
     lowered = pc.replace_substring(pc.utf8_lower(pc.fill_null(texts, "")), "\x00", " ")
@@ -61,15 +76,27 @@ def _words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return coded.dictionary.to_pylist(), np.asarray(coded.indices), np.diff(np.asarray(cut.offsets))
 
 
-def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
-    """Learn every non-null ``lang`` value of ``docs`` from the texts that have it."""
+def labelled_sample(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[list[str], DataFrame]:
+    """The non-null ``lang`` values of ``docs``, and a sample of the texts that have one."""
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return Model([], np.zeros((BINS + 1, 0), np.float32))
+        return [], labelled
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_docs / n))])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) < share[F.col("lang")]
+    return languages, labelled.where(drawn)
+
+
+def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
+    """Learn every non-null ``lang`` value of ``docs`` from the texts that have it."""
+    return learn_sample(*labelled_sample(docs, sample_docs))
+
+
+def learn_sample(languages: list[str], sample: DataFrame) -> Model:
+    """Learn the languages from all texts of ``sample``."""
+    if not languages:
+        return Model([], np.zeros((BINS + 1, 0), np.float32))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), BINS + 1), np.int64)
@@ -90,7 +117,7 @@ def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
             names=["lang", "gram", "n"],
         )
 
-    grams = labelled.where(drawn).mapInArrow(count, "lang int, gram int, n long")
+    grams = sample.mapInArrow(count, "lang int, gram int, n long")
     table = np.full((BINS + 1, len(languages)), 0.5)
     found = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     table[found["gram"], found["lang"]] += found["n"]
@@ -99,12 +126,19 @@ def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
     return Model(languages, table.astype(np.float32))
 
 
-def mixtures(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the main language of each text and its proportion; -1 and 0 without words."""
+def mixtures(
+    model: Model, texts: pa.Array, with_fit: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Index of the main language of each text and its proportion; -1 and 0 without words.
+
+    Then the mean log-likelihood of its trigrams under the mixture, and their number; 0 unless ``with_fit``.
+    Trigrams with a digit are left out there, since numbers and keys belong to no language.
+    """
     words, codes, sizes = _words(texts)
     main, score = np.full(len(sizes), -1), np.zeros(len(sizes))
+    fit_of_text, n_grams = np.zeros(len(sizes)), np.zeros(len(sizes), np.int64)
     if not len(codes) or not model.languages:
-        return main, score
+        return main, score, fit_of_text, n_grams
     bins, starts = _trigrams(words)
     fit = np.add.reduceat(model.grams[bins], starts, axis=0)
     top = fit.max(axis=1, keepdims=True)
@@ -132,13 +166,55 @@ def mixtures(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         better = value > best
         best[better], share[better] = value[better], chosen.max(axis=1)[better]
     main[used], score[used] = order[:, 0], share
-    return main, np.clip(score, 0, 1)
+    if not with_fit:
+        return main, np.clip(score, 0, 1), fit_of_text, n_grams
+
+    counted = _without_digits(words) & (bins != BINS)
+    fit = np.add.reduceat(model.grams[bins] * counted[:, None], starts, axis=0)
+    top = fit.max(axis=1, keepdims=True)
+    each = np.log((np.exp(fit - top)[codes] * np.repeat(mix, n, axis=0)).sum(axis=1) + 1e-30) + top[codes, 0]
+    n_grams[used] = np.add.reduceat(np.add.reduceat(counted.astype(np.int64), starts)[codes], begins)
+    fit_of_text[used] = np.add.reduceat(each.astype(float), begins) / np.maximum(n_grams[used], 1)
+    return main, np.clip(score, 0, 1), fit_of_text, n_grams
+
 
+def learn_fits(languages: list[str], sample: DataFrame) -> np.ndarray:
+    """For each language the median fit of labelled texts, and how far below it others may lie.
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
+    Half of the sample is measured with what the other half teaches. The distance is twice
+    that of the lowest hundredth. It has no bound for a language without a measured text.
+    """
+    limits = np.tile([0.0, np.inf], (len(languages), 1))
+    if not languages:
+        return limits
+    half = F.shiftright(F.xxhash64("doc_id"), 20).bitwiseAND(F.lit(1))
+    model = learn_sample(languages, sample.where(half == 0))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in slices(batch, "text")):
+            main, _, fits, n = mixtures(model, part["text"])
+            right = (main == [languages.index(x) for x in part["lang"].to_pylist()]) & (n > 0)
+            columns = [pa.array(main[right], pa.int32()), pa.array(fits[right]), pa.array(n[right])]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "fit", "n"])
+
+    measured = sample.where(half == 1).mapInArrow(measure, "lang int, fit double, n long").toPandas()
+    for k, texts in measured.groupby("lang"):
+        middle = texts["fit"].median()
+        below = (middle - texts["fit"]) / _chance(texts["n"])
+        limits[k] = middle, 2 * max(LEAST_SPREAD, below.quantile(0.99))
+    return limits
+
+
+def _chance(n_grams: np.ndarray) -> np.ndarray:
+    """How much wider than long texts those with so many trigrams are spread."""
+    return np.sqrt(1 + FEW_GRAMS / np.maximum(n_grams, 1))
+
+
+def identify(docs: DataFrame, model: Model, limits: np.ndarray | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, which replace columns of those names.
 
-    The rows may also come packed in one struct column ``row``.
+    The rows may also come packed in one struct column ``row``. With the ``limits`` of
+    ``learn_fits``, texts that fit none of the languages get ``und`` too.
     """
     docs = docs.drop("lang_pred", "score")
     schema = StructType(
@@ -149,7 +225,10 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
             texts = column(part, "text")
-            main, score = mixtures(model, texts)
+            main, score, fits, n = mixtures(model, texts, limits is not None)
+            if limits is not None and len(limits):
+                middle, below = limits[main].T
+                main = np.where((n > 0) & (fits < middle - below * _chance(n)), -1, main)
             letters = pc.match_substring_regex(pc.fill_null(texts, ""), r"\p{L}")
             main = np.where(np.asarray(letters), main, -1)
             new = [pa.array(names[main], pa.string()), pa.array(np.where(main < 0, 0.0, score))]
@@ -159,6 +238,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, least: float = 0.4) -> DataFrame:
-    """The rows of ``docs``, unchanged, of which one language makes up ``least`` or more."""
-    found = identify(docs.select(packed_row(docs).alias("row")), learn(docs))
+    """The rows of ``docs``, unchanged, of which one language makes up ``least`` or more.
+
+    Texts in a language that no labelled text has are left out.
+    """
+    languages, sample = labelled_sample(docs)
+    model, limits = learn_sample(languages, sample), learn_fits(languages, sample)
+    found = identify(docs.select(packed_row(docs).alias("row")), model, limits)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
