@@ -74,6 +74,10 @@ def test_one_of_each_group_stays_as_it_is(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
     kept = jaccard.keep_one_of_each(docs).orderBy("doc_id").collect()
     assert [tuple(r) for r in kept] == [rows[0], *rows[2:]]
+    unnamed = [(None, text, 5), (None, "another", 6)]
+    more = docs.union(spark.createDataFrame(unnamed, docs.schema))
+    kept = jaccard.keep_one_of_each(more).orderBy("doc_id", "component_id").collect()
+    assert [tuple(r) for r in kept] == [*unnamed, rows[0], *rows[2:]]
     assert jaccard.keep_one_of_each(docs.limit(0)).count() == 0
 
 

@@ -294,7 +294,12 @@ def _passing(pairs: DataFrame, table: DataFrame, test: Callable, percent: int) -
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, unchanged, with only the smallest doc_id of each component."""
-    groups = similar_groups(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.select(packed_row(docs).alias("row"), F.col("doc_id").cast("long"))
-    return rows.join(groups, "doc_id", "left_semi").select("row.*")
+    """The rows of ``docs``, unchanged, with only the smallest doc_id of each component.
+
+    Rows without a doc_id belong to no component and are all kept.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    groups = similar_groups(named, size, percent).where("doc_id = component_id").select("doc_id").distinct()
+    rows = named.select(packed_row(named).alias("row"), F.col("doc_id").cast("long"))
+    kept = rows.join(groups, "doc_id", "left_semi").select("row.*")
+    return kept.union(docs.where(F.col("doc_id").isNull()))
