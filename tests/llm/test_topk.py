@@ -34,3 +34,12 @@ def test_few_or_no_vectors(spark):
     assert [r.vec_id for r in topk.search(topk.scaled(three), query).orderBy("rank").collect()] == [1, 2]
     assert topk.search(topk.scaled(three.limit(0)), query).count() == 0
     assert topk.search(topk.scaled(three.limit(1)), query).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [1.0, i / 7]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    more = table.union(table.where("vec_id in (20, 40, 59)"))
+    query = F.col("vec_id") % 20 == 0
+    once, found = (sorted(map(tuple, topk.search(topk.scaled(t), query).collect())) for t in (table, more))
+    assert found == once and len(found) == 60

@@ -76,7 +76,7 @@ def search(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
 
     ``vectors`` has vec_id and integer components v, small enough that a score
     fits a long; ``is_query`` is a condition on vec_id. Only vectors of equal length
-    are compared.
+    are compared. A repeated row counts once, as a query and as a candidate.
     """
     sizes = vectors.agg(F.count("*").alias("all"), F.count_if(is_query).alias("queries")).first()
     query_blocks = -(-sizes["queries"] // QUERY_BLOCK) or 1
@@ -99,6 +99,9 @@ def search(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         values, ids, asked = np.stack(rows["v"]).astype("int64"), rows["vec_id"].to_numpy(), rows["query"].to_numpy(bool)
+        # Copies of a row share their block.
+        copies = pd.DataFrame({"id": ids, "query": asked, "v": [v.tobytes() for v in values]}).duplicated().to_numpy()
+        values, ids, asked = values[~copies], ids[~copies], asked[~copies]
         if asked.all() or not asked.any():
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         found = top_of_block(values[asked], ids[asked], values[~asked], ids[~asked], k)
