@@ -51,3 +51,16 @@ def test_spans_and_masks(spark):
     texts = [r.text for r in pii.masked(docs).orderBy("doc_id").collect()]
     assert texts == ["Call [phone] or [email] now", None, "", long, long]
     assert pii.find(docs.limit(0)).count() == 0
+
+
+def test_numbers_stay_whole_wherever_they_stand():
+    w = pii.trained()
+    made_up = [
+        ("a ricldedi h lo ottnscnda rocsonlrn sotc ", "112.58.9774", " ctos nrlnoscor adncsntto ol h idedlcir a"),
+        ("r d as tltdatnn nehohdr oisidn lrtnntolr cain ", "227.28.9363", " niac rlotnntrl ndisio rdhohen nntadtlt sa d r"),
+    ]
+    for before, number, after in made_up:
+        texts = [("so " * 11)[:k] + before + number + after for k in range(32)]
+        for text in texts:
+            found = pii.model_spans(w, [text])[0]
+            assert [text[start:end] for _, start, end in found] == [number], text

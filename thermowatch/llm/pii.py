@@ -4,8 +4,9 @@ The patterns find e-mail addresses, IP addresses, card numbers that pass the Luh
 test and international phone numbers. A bidirectional LSTM with CRF
 transitions, trained in numpy on labelled spans, adds others, such as local phone
 and identity numbers. It reads windows of ``WINDOW`` characters that overlap by
-half. Each is decoded for itself, and a character takes the label of the window
-in whose middle it lies, so spans run on over the borders.
+half. A character's label scores are the mean over its windows, where a window counts
+more the nearer its middle is. Each stretch of text is then decoded as a whole, so that
+no window's border can cut a span.
 
 Every personal span holds a digit or an @, so windows without either need no
 reading. A null text counts as an empty one.
@@ -245,41 +246,84 @@ def trained(seed: int = 1) -> dict[str, np.ndarray]:
     return w
 
 
-def decode(w: dict[str, np.ndarray], signs: np.ndarray) -> np.ndarray:
-    """Best labels (time, window) by Viterbi over the scores of both directions."""
+def label_scores(w: dict[str, np.ndarray], signs: np.ndarray) -> np.ndarray:
+    """Scores of each label (time, window, label) from both directions."""
     scores = _lstm(signs, w["inputs"], w["within"]) @ w["out"][:HIDDEN] + w["bias"]
     scores += _lstm(signs[::-1], w["inputs_back"], w["within_back"])[::-1] @ w["out"][HIDDEN:]
+    return scores
+
+
+def best_labels(moves: np.ndarray, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Best labels by Viterbi of stretches that stand behind each other in ``scores`` (time, label)."""
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+    # So many stretches, the longest first, reach each step.
+    reach = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
     came = np.zeros(scores.shape, np.int8)
-    best = scores[0]
-    for t in range(1, len(scores)):
-        options = best[:, :, None] + w["moves"]
-        came[t] = options.argmax(axis=1)
-        best = options.max(axis=1) + scores[t]
-    labels = np.empty(signs.shape, np.int8)
-    labels[-1] = best.argmax(axis=1)
-    rows = np.arange(signs.shape[1])
-    for t in range(len(scores) - 1, 0, -1):
-        labels[t - 1] = came[t, rows, labels[t]]
+    best = scores[starts].astype(float)
+    for t in range(1, lengths[0]):
+        n = reach[t]
+        at = starts[:n] + t
+        options = best[:n, :, None] + moves
+        came[at] = options.argmax(axis=1)
+        best[:n] = options.max(axis=1) + scores[at]
+    labels, now = np.empty(len(scores), np.int8), best.argmax(axis=1)
+    labels[starts + lengths - 1] = now
+    for t in range(lengths[0] - 1, 0, -1):
+        n = reach[t]
+        at = starts[:n] + t
+        now[:n] = came[at, now[:n]]
+        labels[at - 1] = now[:n]
+    return labels
+
+
+def decode(w: dict[str, np.ndarray], signs: np.ndarray) -> np.ndarray:
+    """Best labels (time, window) of windows that have nothing to do with each other."""
+    steps, n = signs.shape
+    scores = label_scores(w, signs).transpose(1, 0, 2).reshape(steps * n, -1)
+    return best_labels(w["moves"], scores, np.full(n, steps)).reshape(n, steps).T
+
+
+def stretch_labels(w: dict[str, np.ndarray], signs: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """Label of each character, 0 where no window with a telling one reaches."""
+    half = WINDOW // 2
+    labels = np.zeros(len(signs), np.int8)
+    # Window k covers the blocks k and k + 1.
+    begins = np.arange(0, len(signs), half)
+    blocks = np.add.reduceat(telling, begins) > 0
+    windows = np.flatnonzero(blocks[:-2] | blocks[1:-1])
+    if not len(windows):
+        return labels
+    first, second = np.zeros((2, len(blocks)), bool)
+    first[windows] = second[windows + 1] = True
+    covered = first | second
+    place = np.cumsum(covered) - 1
+    weight = (np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]) + 0.5).astype(np.float32) / half
+    scores = np.zeros((int(covered.sum()), half, len(LABELS)), np.float32)
+    for some in np.array_split(windows, len(windows) // 8192 + 1):
+        each = label_scores(w, signs[some * half + np.arange(WINDOW)[:, None]]) * weight[:, None, None]
+        scores[place[some]] += each[:half].transpose(1, 0, 2)
+        scores[place[some + 1]] += each[half:].transpose(1, 0, 2)
+    scores /= (first[covered, None] * weight[:half] + second[covered, None] * weight[half:])[:, :, None]
+    # Blocks of nothing but line ends lie between texts, and end a stretch.
+    used = covered & (np.add.reduceat(signs != _OWN_CLASS.index("\n"), begins, dtype=np.int64) > 0)
+    at = np.flatnonzero(used)
+    cuts = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+    lengths = np.diff(cuts, append=len(at)) * half
+    found = best_labels(w["moves"], scores[place[at]].reshape(-1, len(LABELS)), lengths)
+    labels[at[:, None] * half + np.arange(half)] = found.reshape(-1, half)
     return labels
 
 
 def model_spans(w: dict[str, np.ndarray], texts: list[str]) -> list[list[Span]]:
     """Spans that the model finds in each text."""
-    half, quarter = WINDOW // 2, WINDOW // 4
     # Texts stand behind each other, apart by a window of line ends.
     gap = "\n" * WINDOW
     flat = gap + gap.join(texts) + gap * 2
     codes = np.frombuffer(flat.encode("utf-32-le"), "<u4")
     signs = _classes()[np.minimum(codes, 128)]
     telling = (signs == len(_OWN_CLASS)) | (signs == 0)
-    labels = np.zeros(len(signs), np.int8)
-    # Window k starts at k * half and labels its middle half.
-    blocks = np.add.reduceat(telling, np.arange(0, len(signs), half)) > 0
-    windows = np.flatnonzero(blocks[:-2] | blocks[1:-1])
-    for some in np.array_split(windows, len(windows) // 8192 + 1):
-        if len(some):
-            at = some * half + np.arange(WINDOW)[:, None]
-            labels[at[quarter:-quarter]] = decode(w, signs[at])[quarter:-quarter]
+    labels = stretch_labels(w, signs, telling)
     starts = np.cumsum([WINDOW, *[len(t) + WINDOW for t in texts]])
     edges = np.flatnonzero(np.diff(labels, prepend=0, append=0))
     found: list[list[Span]] = [[] for _ in texts]
