@@ -15,6 +15,7 @@ from thermowatch.llm import (
     html_text,
     jaccard,
     language,
+    lexical,
     packing,
     pieces,
     pii,
@@ -92,3 +93,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return pii.find(read_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 best documents for every benchmark item, ranked by the words they share."""
+    return lexical.search(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50
+    )
