@@ -92,10 +92,10 @@ def scan(docs: DataFrame, terms: list[str]) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, n long, held array<long>, often array<long>")
 
 
-def _summed(rows: DataFrame, column: str) -> np.ndarray:
+def _summed(rows: DataFrame, column: str, size: int) -> list[int]:
     """Sum of the arrays of a column, place by place."""
     sums = rows.select(F.posexplode(column)).groupBy("pos").agg(F.sum("col").alias("n")).toPandas()
-    return sums.sort_values("pos")["n"].to_numpy("int64")
+    return sums.set_index("pos")["n"].reindex(range(size), fill_value=0).tolist()
 
 
 class _Best:
@@ -122,8 +122,8 @@ def _top_of_block(docs: DataFrame, items: dict, k: int) -> DataFrame:
     place = {t: i for i, t in enumerate(terms)}
     scanned = saved(scan(docs, terms), "scanned")
     counts = scanned.where("n is null")
-    df, (n_docs, n_terms) = _summed(counts, "held"), map(int, _summed(counts, "often"))
-    weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * d + 1))) for d in df.tolist()], np.int64)
+    df, (n_docs, n_terms) = _summed(counts, "held", len(terms)), _summed(counts, "often", 2)
+    weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * d + 1))) for d in df], np.int64)
     # The items of each term, one after the other.
     pairs = sorted((place[t], i) for i, own in enumerate(items.values()) for t in own)
     of_term, owner = np.array(pairs, np.int64).reshape(-1, 2).T
