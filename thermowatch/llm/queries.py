@@ -17,6 +17,7 @@ from thermowatch.llm import (
     language,
     lexical,
     packing,
+    phrases,
     pieces,
     pii,
     quality,
@@ -100,3 +101,8 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lexical.search(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50
     )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"), least=100, longest=5, top=2000)
