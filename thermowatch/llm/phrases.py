@@ -32,7 +32,7 @@ from thermowatch.llm.tables import saved
 
 PIECE_ENDS = "[.,;:!?\n-\r]+"
 #: Text that is counted at once in a task.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 10 << 20
 #: Tiles counted by direct address: first and last number of the left and of the right word.
 TILES = [(0, 2048, 0, 2048), (0, 128, 2048, 34816), (2048, 34816, 0, 128)]
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -53,8 +53,8 @@ def _hashed(words: pa.Array) -> np.ndarray:
 def by_frequency(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """New numbers for ``codes``, the most common one first, and the old code of each number."""
     order = np.argsort(-np.bincount(codes), kind="stable")
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
     return rank[codes], order
 
 
@@ -65,40 +65,54 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
         inside = (left >= a) & (left < b) & (right >= c) & (right < d)
         if 8 * np.count_nonzero(inside) < (b - a) * (d - c):
             continue  # too sparse for a table
-        counts = np.bincount((left[inside] - a) * (d - c) + right[inside] - c, minlength=(b - a) * (d - c))
+        places = (left[inside] - a).astype(np.int64) * (d - c) + right[inside] - c
+        counts = np.bincount(places, minlength=(b - a) * (d - c))
         cells = np.flatnonzero(counts)
         found.append((cells // (d - c) + a, cells % (d - c) + c, counts[cells]))
         left, right = left[~inside], right[~inside]
     width = int(right.max()) + 1 if len(right) else 1
-    cells, counts = np.unique(left * width + right, return_counts=True)
+    cells, counts = np.unique(left.astype(np.int64) * width + right, return_counts=True)
     found.append((cells // width, cells % width, counts))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def count_block(texts: pa.Array, langs: pa.Array, size: int, frequent: np.ndarray | None) -> list[pa.Array]:
-    """Columns lang, phrase and n: how often each phrase of ``size`` words occurs.
+def _coded(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words, the number of each word of all texts in a row, and where texts begin and end.
 
-    ``frequent`` is the bitmap of the phrases that are one word shorter.
+    The end of a piece is written as a word of its own, ".".
     """
     marked = pc.replace_substring_regex(pc.ascii_lower(texts), PIECE_ENDS, " . ")
     cut = pc.ascii_split_whitespace(pc.binary_join_element_wise(marked, ".", " "))
     coded = cut.flatten().dictionary_encode()
-    vocabulary, codes = coded.dictionary, np.asarray(coded.indices).astype(np.int64)
-    spoken = langs.dictionary_encode()
-    lang = np.repeat(np.asarray(spoken.indices).astype(np.int64), np.diff(np.asarray(cut.offsets)))
-    # The end of a piece is written as a word of its own.
-    word = ~np.asarray(pc.is_in(vocabulary, pa.array(["", "."])))[codes]
+    return coded.dictionary, np.asarray(coded.indices), np.asarray(cut.offsets)
+
+
+def _places(
+    words: pa.Array, codes: np.ndarray, langs: pa.Array, lang: np.ndarray, size: int, frequent: np.ndarray | None
+) -> np.ndarray:
+    """Where a phrase of ``size`` words begins whose shorter phrases may both be frequent."""
+    word = ~np.asarray(pc.is_in(words, pa.array(["", "."])))[codes]
     if size == 1:
-        at = np.flatnonzero(word)
-    else:
-        hashes, each = _hashed(spoken.dictionary)[lang], _hashed(vocabulary)[codes]
-        n = max(0, len(codes) - size + 2)
-        whole, hashes = np.ones(n, bool), hashes[:n]
-        for k in range(size - 1):
-            whole &= word[k : k + n]
-            hashes = _mixed(hashes, each[k : k + n])
-        whole[whole] = passes(frequent, hashes[whole])
-        at = np.flatnonzero(whole[:-1] & whole[1:])
+        return np.flatnonzero(word)
+    hashes, each = _hashed(langs)[lang], _hashed(words)
+    n = max(0, len(codes) - size + 2)
+    whole, hashes = np.ones(n, bool), hashes[:n]
+    for k in range(size - 1):
+        whole &= word[k : k + n]
+        hashes = _mixed(hashes, each[codes[k : k + n]])
+    whole[whole] = passes(frequent, hashes[whole])
+    return np.flatnonzero(whole[:-1] & whole[1:])
+
+
+def count_block(texts: pa.Array, langs: pa.Array, size: int, frequent: np.ndarray | None) -> list[pa.Array]:
+    """Columns lang, phrase and n: how often each phrase of ``size`` words occurs.
+
+    ``frequent`` is the bitmap of the phrases that are one word shorter.
+    """
+    vocabulary, codes, ends = _coded(texts)
+    spoken = langs.dictionary_encode()
+    lang = np.repeat(np.asarray(spoken.indices), np.diff(ends))
+    at = _places(vocabulary, codes, spoken.dictionary, lang, size, frequent)
     if not len(at):
         return [pa.array([], pa.string()), pa.array([], pa.string()), pa.array([], pa.int64())]
     codes, of_rank = by_frequency(codes)
@@ -106,7 +120,7 @@ def count_block(texts: pa.Array, langs: pa.Array, size: int, frequent: np.ndarra
     first[left] = at
     for k in range(size - 1):
         # Number the phrases so far by how common they are, and note a place of each.
-        numbers, _ = pd.factorize(left * len(of_rank) + codes[at + k])
+        numbers, _ = pd.factorize(left.astype(np.int64) * len(of_rank) + codes[at + k])
         left, _ = by_frequency(numbers)
         first = np.empty(int(left.max()) + 1, np.int64)
         first[left] = at
