@@ -23,6 +23,7 @@ from thermowatch.llm import (
     quality,
     shards,
     topk,
+    warc,
 )
 from thermowatch.llm.tables import read_table
 
@@ -106,3 +107,9 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words attract each other most."""
     return phrases.collocations(read_table(spark, tables_dir, "documents"), least=100, longest=5, top=2000)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as a record of the web archives written from all of them."""
+    records = warc.archived(read_table(spark, tables_dir, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
