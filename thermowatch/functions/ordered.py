@@ -105,6 +105,30 @@ def carry(
     )
 
 
+def running_max(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str, segment: Column
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` among the key's rows before this one by ``order``.
+
+    ``segment`` is as in ``carry``: each segment takes a running maximum of its own
+    rows, and the maxima of earlier segments supply what came before.
+    """
+    key, seg, val = "_rmax_key", "_rmax_seg", "_rmax_val"
+    data = (
+        df.withColumn(key, F.struct(*[F.col(c) for c in keys]))
+        .withColumn(seg, segment)
+        .withColumn(val, value)
+        .repartition(key, seg)
+    )
+    rows_before = Window.unboundedPreceding, -1
+    w = Window.partitionBy(key, seg).orderBy(*order).rowsBetween(*rows_before)
+    sw = Window.partitionBy(key).orderBy(seg).rowsBetween(*rows_before)
+    summary = data.groupBy(key, seg).agg(F.max(val).alias("_edge"))
+    summary = summary.select(key, seg, F.max("_edge").over(sw).alias("_before"))
+    joined = data.withColumn("_within", F.max(val).over(w)).join(summary, [key, seg], "left")
+    return joined.select(*[F.col(c) for c in df.columns], F.greatest("_within", "_before").alias(out))
+
+
 def running_max_before(
     df: DataFrame,
     order_col: str,

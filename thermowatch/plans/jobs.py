@@ -72,11 +72,11 @@ HISTORY_COLUMNS = [
 ]
 
 
-def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+def out_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return (out_dir or new_run_dir(spark, name)).rstrip("/")
 
 
-def _write_read(df: DataFrame, path: str, partition_cols=None) -> DataFrame:
+def write_read(df: DataFrame, path: str, partition_cols=None) -> DataFrame:
     overwrite(df, path, partition_cols)
     return df.sparkSession.read.parquet(path)
 
@@ -93,13 +93,13 @@ def notification_intake(raw: DataFrame, out: str) -> DataFrame:
     """
     parsed = nt.parse_notifications(raw, TEMPERATURE)
     rows = rd.classify_notifications(parsed).dropDuplicates(["seq", "pos"])
-    intake = _write_read(rows, f"{out}/intake")
+    intake = write_read(rows, f"{out}/intake")
     quarantine = intake.where(F.col("reason").isNotNull())
     overwrite(quarantine, f"{out}/quarantine/notifications")
     return intake
 
 
-def _readings(intake: DataFrame) -> DataFrame:
+def intake_readings(intake: DataFrame) -> DataFrame:
     return intake.where(F.col("pos").isNotNull() & F.col("reason").isNull()).select(
         *rd.READING_COLUMNS
     )
@@ -113,12 +113,12 @@ def _heartbeats(intake: DataFrame) -> DataFrame:
 
 
 def _threshold(intake: DataFrame) -> DataFrame:
-    alerts = th.threshold_alerts(_readings(intake), 15.0, 60.0)
+    alerts = th.threshold_alerts(intake_readings(intake), 15.0, 60.0)
     return al.render_messages(alerts)
 
 
 def _rise(intake: DataFrame) -> DataFrame:
-    deltas = rs.window_deltas(_readings(intake), "20 seconds", "10 seconds")
+    deltas = rs.window_deltas(intake_readings(intake), "20 seconds", "10 seconds")
     alerts = rs.rise_alerts(deltas, 3.0).withColumn("raw_value", F.lit(None).cast("string"))
     return al.render_messages(alerts)
 
@@ -134,9 +134,9 @@ def threshold_alert_job(
     channel: str = DEFAULT_CHANNEL,
 ) -> DataFrame:
     """Landed notifications to band-change alerts, alert log and outbox."""
-    out = _out(spark, out_dir, "threshold_alert_job")
+    out = out_folder(spark, out_dir, "threshold_alert_job")
     intake = notification_intake(read_table(spark, tables_dir, "notifications"), out)
-    alerts = _write_read(_threshold(intake).select(*THRESHOLD_JOB_COLUMNS), f"{out}/alerts")
+    alerts = write_read(_threshold(intake).select(*THRESHOLD_JOB_COLUMNS), f"{out}/alerts")
     sk.write_alert_log(alerts, f"{out}/logs", "threshold")
     sk.write_outbox(sk.outbox_rows(alerts, "threshold", channel), f"{out}/outbox")
     return alerts
@@ -149,9 +149,9 @@ def rise_alert_job(
     channel: str = DEFAULT_CHANNEL,
 ) -> DataFrame:
     """Landed notifications to rise alerts, alert log and outbox."""
-    out = _out(spark, out_dir, "rise_alert_job")
+    out = out_folder(spark, out_dir, "rise_alert_job")
     intake = notification_intake(read_table(spark, tables_dir, "notifications"), out)
-    alerts = _write_read(_rise(intake).select(*RISE_JOB_COLUMNS), f"{out}/alerts")
+    alerts = write_read(_rise(intake).select(*RISE_JOB_COLUMNS), f"{out}/alerts")
     sk.write_alert_log(alerts, f"{out}/logs", "rise")
     sk.write_outbox(sk.outbox_rows(alerts, "rise", channel), f"{out}/outbox")
     return alerts
@@ -164,10 +164,10 @@ def timeout_alert_job(
     channel: str = DEFAULT_CHANNEL,
 ) -> DataFrame:
     """Landed notifications to silence digests, alert log and outbox."""
-    out = _out(spark, out_dir, "timeout_alert_job")
+    out = out_folder(spark, out_dir, "timeout_alert_job")
     intake = notification_intake(read_table(spark, tables_dir, "notifications"), out)
-    alerts = _write_read(_timeouts(intake), f"{out}/alerts")
-    digests = _write_read(to.timeout_digest(alerts), f"{out}/digests")
+    alerts = write_read(_timeouts(intake), f"{out}/alerts")
+    digests = write_read(to.timeout_digest(alerts), f"{out}/digests")
     sk.write_alert_log(digests, f"{out}/logs", "timeout")
     sk.write_outbox(sk.outbox_rows(digests, "timeout", channel), f"{out}/outbox")
     return digests.select(
@@ -178,10 +178,10 @@ def timeout_alert_job(
 def _feed(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Write the merged alert feed and the timeout digests; return both."""
     intake = notification_intake(read_table(spark, tables_dir, "notifications"), out)
-    timeouts = _write_read(_timeouts(intake), f"{out}/timeout_alerts")
+    timeouts = write_read(_timeouts(intake), f"{out}/timeout_alerts")
     merged = al.merge_alerts(_threshold(intake), _rise(intake), timeouts)
-    feed = _write_read(al.render_messages(merged).select(*FEED_COLUMNS), f"{out}/feed")
-    digests = _write_read(to.timeout_digest(timeouts), f"{out}/digests")
+    feed = write_read(al.render_messages(merged).select(*FEED_COLUMNS), f"{out}/feed")
+    digests = write_read(to.timeout_digest(timeouts), f"{out}/digests")
     return feed, digests
 
 
@@ -200,7 +200,7 @@ def alert_feed_job(
     channel: str = DEFAULT_CHANNEL,
 ) -> DataFrame:
     """All three detectors on notifications: one merged, rendered feed."""
-    out = _out(spark, out_dir, "alert_feed_job")
+    out = out_folder(spark, out_dir, "alert_feed_job")
     feed, digests = _feed(spark, tables_dir, out)
     _write_feed_sinks(feed, digests, out, channel)
     return feed
@@ -208,7 +208,7 @@ def alert_feed_job(
 
 def alert_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes one text log per detector and returns the lines read back."""
-    out = _out(spark, out_dir, "alert_logs")
+    out = out_folder(spark, out_dir, "alert_logs")
     feed, digests = _feed(spark, tables_dir, out)
     for detector in ("threshold", "rise"):
         sk.write_alert_log(feed.where(F.col("detector") == detector), f"{out}/logs", detector)
@@ -223,7 +223,7 @@ def alert_outbox(
     channel: str = DEFAULT_CHANNEL,
 ) -> DataFrame:
     """Pending chat messages, one per threshold or rise alert and per digest."""
-    out = _out(spark, out_dir, "alert_outbox")
+    out = out_folder(spark, out_dir, "alert_outbox")
     feed, digests = _feed(spark, tables_dir, out)
     alerts = sk.outbox_rows(feed.where(F.col("detector") != "timeout"), None, channel)
     sk.write_outbox(alerts.unionByName(sk.outbox_rows(digests, "timeout", channel)), f"{out}/outbox")
@@ -233,17 +233,17 @@ def alert_outbox(
 # ---------------------------------------------------------------- measures
 
 
-def _measure_stage(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def measure_stage(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Decode, check and resolve measure requests once; quarantine what fails.
 
     Returns the resolved requests table (one row per accepted request).
     """
     log = read_table(spark, tables_dir, "measure_log").dropDuplicates(["seq"])
-    requests = _write_read(msrc.decode_requests(log), f"{out}/requests")
+    requests = write_read(msrc.decode_requests(log), f"{out}/requests")
     groups = read_table(spark, tables_dir, "service_groups")
     accepted, unknown = ms.match_service_group(requests, groups)
     holding = rg.holding_registrations(read_table(spark, tables_dir, "device_registrations"))
-    resolved = _write_read(
+    resolved = write_read(
         ms.resolve_requests(accepted, rg.device_dimension(holding)), f"{out}/resolved"
     )
     quarantine = (
@@ -269,8 +269,8 @@ def measure_ingest_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Raw measure log to entity attribute updates, rejects quarantined by reason."""
-    out = _out(spark, out_dir, "measure_ingest_job")
-    resolved = _measure_stage(spark, tables_dir, out)
+    out = out_folder(spark, out_dir, "measure_ingest_job")
+    resolved = measure_stage(spark, tables_dir, out)
     pairs = ms.attribute_updates(resolved)
     statics = ms.static_attribute_updates(resolved).withColumn("pos", F.lit(None).cast("int"))
     updates = pairs.unionByName(statics.select(*ms.UPDATE_COLUMNS))
@@ -285,8 +285,8 @@ def measure_alert_job(
     channel: str = DEFAULT_CHANNEL,
 ) -> DataFrame:
     """Band-change alerts from raw device measures, resolved through the registry."""
-    out = _out(spark, out_dir, "measure_alert_job")
-    resolved = _measure_stage(spark, tables_dir, out)
+    out = out_folder(spark, out_dir, "measure_alert_job")
+    resolved = measure_stage(spark, tables_dir, out)
     temps = ms.attribute_updates(resolved).where(F.col("attr_name") == "temperature")
     classified = temps.select(
         "service", "service_path", "entity_id", "ts", "seq", "pos",
@@ -301,7 +301,7 @@ def measure_alert_job(
     )
     readings = classified.where(F.col("reason").isNull()).select(*rd.READING_COLUMNS)
     alerts = al.render_messages(th.threshold_alerts(readings, 15.0, 60.0))
-    alerts = _write_read(alerts.select(*THRESHOLD_JOB_COLUMNS), f"{out}/alerts")
+    alerts = write_read(alerts.select(*THRESHOLD_JOB_COLUMNS), f"{out}/alerts")
     sk.write_alert_log(alerts, f"{out}/logs", "threshold")
     sk.write_outbox(sk.outbox_rows(alerts, "threshold", channel), f"{out}/outbox")
     return alerts
@@ -311,10 +311,10 @@ def registry_load_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Registry dimensions: devices, alias map, service groups, conflicts."""
-    out = _out(spark, out_dir, "registry_load_job")
+    out = out_folder(spark, out_dir, "registry_load_job")
     registrations = read_table(spark, tables_dir, "device_registrations")
-    holding = _write_read(rg.holding_registrations(registrations), f"{out}/holding")
-    devices = _write_read(rg.device_table(holding), f"{out}/devices")
+    holding = write_read(rg.holding_registrations(registrations), f"{out}/holding")
+    devices = write_read(rg.device_table(holding), f"{out}/devices")
     overwrite(rg.device_attribute_map(holding), f"{out}/device_attribute_map")
     overwrite(read_table(spark, tables_dir, "service_groups"), f"{out}/service_groups")
     overwrite(rg.registration_conflicts(registrations, holding), f"{out}/registration_conflicts")
@@ -328,9 +328,9 @@ def notification_intake_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Landed notifications to clean entity rows; unreadable bodies quarantined."""
-    out = _out(spark, out_dir, "notification_intake_job")
+    out = out_folder(spark, out_dir, "notification_intake_job")
     parsed = nt.parse_notifications(read_table(spark, tables_dir, "notifications"))
-    staged = _write_read(
+    staged = write_read(
         parsed.select("seq", "ts", "service", "service_path", "body", "subscription_id", "data",
                       "parsed").dropDuplicates(["seq"]),
         f"{out}/staged",
@@ -347,7 +347,7 @@ def notification_intake_job(
         "entity_type",
         F.size("attrs").cast("int").alias("n_attrs"),
     )
-    return _write_read(entities, f"{out}/entities")
+    return write_read(entities, f"{out}/entities")
 
 
 def history_rows(raw: DataFrame) -> DataFrame:
@@ -367,7 +367,7 @@ def history_archive_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Every notified attribute value appended to a partitioned history table."""
-    out = _out(spark, out_dir, "history_archive_job")
+    out = out_folder(spark, out_dir, "history_archive_job")
     raw = read_table(spark, tables_dir, "notifications")
     append_history(raw, f"{out}/history")
     bad = nt.quarantined_bodies(nt.parse_notifications(raw, ()))
@@ -379,8 +379,8 @@ def subscription_routing_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Notified changes routed to every matching subscription, one table per subscription."""
-    out = _out(spark, out_dir, "subscription_routing_job")
-    rules = _write_read(
+    out = out_folder(spark, out_dir, "subscription_routing_job")
+    rules = write_read(
         sb.load_subscriptions(read_table(spark, tables_dir, "subscription_docs")),
         f"{out}/subscriptions",
     )
@@ -457,15 +457,15 @@ def context_state_job(
     builds on. All creates and changes are therefore kept and judged again;
     of notifications only the first and the last write of each attribute are.
     """
-    out = _out(spark, out_dir, "context_state_job")
+    out = out_folder(spark, out_dir, "context_state_job")
     append_new(read_table(spark, tables_dir, "entity_creates"), f"{out}/creates", ["seq"])
     parsed = cr.parse_creates(spark.read.parquet(f"{out}/creates"))
     holding = cr.holding_creates(parsed)
     overwrite(cr.create_conflicts(parsed, holding), f"{out}/create_conflicts")
-    created = _write_read(cx.create_writes(cr.created_attributes(holding)), f"{out}/created")
+    created = write_read(cx.create_writes(cr.created_attributes(holding)), f"{out}/created")
 
     notifications = read_table(spark, tables_dir, "notifications")
-    notified = _write_read(context_writes(notifications, None, None), f"{out}/notified")
+    notified = write_read(context_writes(notifications, None, None), f"{out}/notified")
     first = VersionedTable(spark, f"{out}/first_writes")
     before = first.read()
     first.write(cx.first_writes(notified if before is None else

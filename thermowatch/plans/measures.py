@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermowatch.operators import delivery
 from thermowatch.operators import measures as ms
 from thermowatch.operators import registry as rg
 from thermowatch.operators import timeout
-from thermowatch.operators.readings import heartbeats
+from thermowatch.operators.readings import heartbeats, reading_reason
+from thermowatch.plans import inputs
 from thermowatch.sources import measures as src
 from thermowatch.sources.tables import read_table
 
@@ -105,3 +107,12 @@ def measure_timeout_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     device = ["service", "service_path", "device_id"]
     named = alerts.join(_holding(spark, tables_dir).select(*device, "entity_id"), device)
     return named.select(*device, "entity_id", "ts", "seq", "kind")
+
+
+def measure_delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity and hour, how many device temperatures were notified unchanged within a minute."""
+    updates = resolved_measure_updates(spark, tables_dir)
+    usable = (F.col("attr_name") == "temperature") & reading_reason(F.col("attr_value")).isNull()
+    measured = updates.where(usable).withColumn("value", F.col("attr_value").try_cast("float"))
+    checked = delivery.confirm_measures(measured, inputs.readings(spark, tables_dir), seconds=60)
+    return delivery.hourly_delivery(checked)

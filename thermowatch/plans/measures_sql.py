@@ -1,5 +1,7 @@
 """Reference SQL for the measure and registry queries, written for DuckDB."""
 
+from thermowatch.plans.detectors_sql import EXTRACT_READINGS_SQL
+
 # Distinct requests with URL parts and the trimmed payload split into fields.
 REQUESTS_CTE = r"""
 WITH m AS (SELECT DISTINCT seq, ts, service, service_path, url, payload FROM measure_log),
@@ -173,3 +175,31 @@ SELECT service, service_path, entity_id, ts, seq, kind, raw_value,
 FROM k
 """
 )
+
+MEASURE_DELIVERY_CHECK_SQL = (
+    "WITH ru AS ("
+    + RESOLVED_MEASURE_UPDATES_SQL
+    + "), notified AS ("
+    + EXTRACT_READINGS_SQL
+    + r"""),
+m AS (
+  SELECT *, TRY_CAST(attr_value AS FLOAT) AS value FROM ru WHERE attr_name = 'temperature'
+),
+measured AS (
+  SELECT *, EXISTS (
+    SELECT 1 FROM notified n
+    WHERE n.service = m.service AND n.service_path = m.service_path AND n.entity_id = m.entity_id
+      AND n.value = m.value AND n.ts >= m.ts AND n.ts <= m.ts + INTERVAL 60 SECONDS
+  ) AS confirmed
+  FROM m WHERE value IS NOT NULL AND isfinite(value)
+),
+both_kinds AS (
+  SELECT service, service_path, entity_id, ts, 1 AS m, 0 AS n, confirmed::INT AS c FROM measured
+  UNION ALL
+  SELECT service, service_path, entity_id, ts, 0, 1, 0 FROM notified
+)
+SELECT service, service_path, entity_id, date_trunc('hour', ts) AS hour, sum(m)::BIGINT AS n_measured,
+       sum(n)::BIGINT AS n_notified, sum(c)::BIGINT AS n_confirmed
+FROM both_kinds GROUP BY ALL
+"""
+)
