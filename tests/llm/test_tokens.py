@@ -102,3 +102,14 @@ def test_ids_and_text_equal_the_library(spark, texts):
         want = library.encode(texts[r.doc_id] or "", add_bos=True, add_eos=True)
         assert r.ids == want
         assert r.decoded == library.decode(want)
+
+
+def test_merging_many_words_equals_merging_each():
+    encoder = pieces.MergeEncoder(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    rng = random.Random(10)
+    signs = ["▁", "a", "b", "e", "th", "ing", "é", "ñ", "...", "\n", "😀", "1", "\x00"]
+    words = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(3000)] + ["the" * 300, "", "▁"]
+    found = encoder.merge_all(words)
+    assert found == [encoder.merge(w) for w in words]
+    spaced = [(k, w[1:]) for k, w in enumerate(words) if w.startswith("▁") and "▁" not in w[1:] and w != "▁"]
+    assert spaced and all(found[k] == encoder.library.encode(w) for k, w in spaced)

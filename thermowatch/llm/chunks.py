@@ -8,6 +8,8 @@ faster than encoding whole texts, with the same ids.
 
 from __future__ import annotations
 
+import sys
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +37,14 @@ def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
         start = end
 
 
+def packed_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 class WordTable:
     """Ids of the chunks seen so far; ``encode`` gives the ids of a list of new ones."""
 
@@ -44,7 +54,8 @@ class WordTable:
 
     def lookup(self, chunks: list[str]) -> list[bytes]:
         if len(self.known) > MAX_WORDS:
-            self.known = {}
+            # Only words that come up again are worth their place.
+            self.known = {c: self.known[c] for c in chunks if c in self.known}
         known = self.known
         new = [c for c in chunks if c not in known]
         if new:

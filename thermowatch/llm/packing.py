@@ -15,6 +15,7 @@ A null text counts as an empty one: one piece with just the separator.
 
 from __future__ import annotations
 
+import base64
 import functools
 import os
 import zlib
@@ -27,12 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermowatch.llm.chunks import WordTable, slices
+from thermowatch.llm.chunks import WordTable, packed_ids, slices
 from thermowatch.llm.tables import saved
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: The same vocabulary as ranks, and how its tokenizer splits a text before it merges bytes.
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Numbering runs in at least this many groups, so that a common length is no single task's.
 RANK_GROUPS = 4096
 
@@ -44,14 +48,21 @@ ODD_SPACES = f"{_BLANK} ({_BLANK}|$)"
 @functools.lru_cache(maxsize=1)
 def _word_table(tokenizer_dir: str | None) -> WordTable:
     """Kept by the Python worker, so that later tasks know the words of earlier ones."""
+    import tiktoken
     from tokenizers import Tokenizer
 
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    tokenizer = Tokenizer.from_file(path)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+    with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(chunks: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        # Ranks give the same ids several times faster, but don't know the special tokens.
+        return [
+            packed_ids(tokenizer.encode(c, add_special_tokens=False).ids if "<|" in c else fast.encode_ordinary(c))
+            for c in chunks
+        ]
 
     return WordTable(encode)
 
