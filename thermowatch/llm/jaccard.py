@@ -8,7 +8,9 @@
    their rarest tokens: with the tokens of a set in any fixed order, one
    of the first ``|x| - ceil(s |x|) + 1``, s being the least similarity. The order is by how common a token is, so
    passages that many documents share come last. Where such a token
-   joins documents that aren't linked yet, each pair of them is compared.
+   joins documents that aren't linked yet, one of them is compared with the others. What
+   is still open then meets in signature trees too, in groups of bounded size, so that
+   only pairs that may be similar ever become rows.
 
 Every text is read whole. Sets of shingles leave a task only for documents that have
 a likely partner. A null text, or one without words, has no shingles and no links.
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from thermowatch.llm.chunks import slices
 from thermowatch.llm.components import components
-from thermowatch.llm.signatures import PERCENT, link, may_be_similar, parities, similar
+from thermowatch.llm.signatures import BITS, PERCENT, SignatureTree, link, may_be_similar, parities, signature, similar
 from thermowatch.llm.tables import packed_row, saved
 
 #: Bins of the table of token counts, and bits of the filters for documents.
@@ -237,17 +239,16 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = PERCENT) -> Da
     left = saved(left.join(labels, "doc_id"), "open")
     if not left.isEmpty():
         open_docs = _filter_of(left.select("doc_id").distinct(), _slot("doc_id"))
-        bitmaps = saved(_sets(docs, size, percent, open_docs, None, parities).drop("rare"), "bitmaps")
-        # First one document of each token meets the others, which links most of what is left.
+        bitmaps = saved(_sets(docs, size, percent, open_docs, None, _marks).drop("rare"), "bitmaps")
         one = F.min(F.struct("doc_id", "n_shingles", "label")).alias("one")
-        probes = left.groupBy("token").agg(one).select("token", "one.*")
-        for others in (probes, left):
-            other = others.select("token", "doc_id", "n_shingles", "label").toDF("token", "other", "other_n", "other_label")
-            near = (100 * F.least("n_shingles", "other_n")) >= percent * F.greatest("n_shingles", "other_n")
-            pairs = left.join(other, "token").where((F.col("label") != F.col("other_label")) & near)
-            pairs = pairs.select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other"))
-            # Bitmaps are far smaller than sets and rule out nearly all pairs.
-            pairs = saved(_passing(pairs.distinct(), bitmaps, may_be_similar, percent), "pairs")
+        other = left.groupBy("token").agg(one).select("token", "one.*").toDF("token", "other", "other_n", "other_label")
+        near = (100 * F.least("n_shingles", "other_n")) >= percent * F.greatest("n_shingles", "other_n")
+        pairs = left.join(other, "token").where((F.col("label") != F.col("other_label")) & near)
+        pairs = pairs.select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other"))
+        # Bitmaps are far smaller than sets and rule out nearly all pairs.
+        probed = _passing(pairs.distinct(), bitmaps, _probe, percent)
+        for find in (lambda: probed, lambda: _open_pairs(left, bitmaps, percent)):
+            pairs = saved(find(), "pairs")
             if pairs.isEmpty():
                 continue
             ids = _filter_of(pairs.select("doc_id").union(pairs.select("other")).distinct(), _slot("doc_id"))
@@ -264,6 +265,51 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = PERCENT) -> Da
     )
 
 
+def _open_pairs(left: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Pairs (doc_id, other) that share a token, have different labels and may be similar.
+
+    ``left`` has a row for each token of a document that isn't settled, with its label.
+    """
+    tokens = left.groupBy("token").agg(
+        F.min("label").alias("low"),
+        F.max("label").alias("high"),
+        F.count("*").alias("n"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members"),
+    )
+    # A shared passage has many tokens with the same documents; one of them will do.
+    tokens = tokens.where("low < high").groupBy("members", "n").agg(F.min("token").alias("token"))
+    parts = F.ceil(F.col("n") / GROUP_DOCS).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    # Every two parts of a large group meet somewhere.
+    dealt = (
+        left.join(tokens.select("token", parts.alias("parts")), "token")
+        .select("token", "doc_id", "label", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        .select("token", "doc_id", "label", F.least("own", "part").alias("a"), F.greatest("own", "part").alias("b"))
+    )
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        if len(rows) < 2 or rows["label"].nunique() < 2:
+            return pd.DataFrame({"doc_id": [], "other": []}, dtype="int64")
+        held = [np.frombuffer(t, np.uint64) for t in rows["tokens"]]
+        tree = SignatureTree(np.stack([h[: BITS // 64] for h in held]), np.array([int(h[BITS // 64]) for h in held]))
+        pairs = zip(*tree.candidates(rows["label"].to_numpy(), percent))
+        found = [(i, j) for i, j in pairs if _probe(held[i], held[j], percent)]
+        ids = rows["doc_id"].to_numpy()[np.array(found, int).reshape(-1, 2)]
+        return pd.DataFrame({"doc_id": ids.min(axis=1), "other": ids.max(axis=1)})
+
+    grouped = dealt.join(bitmaps, "doc_id").groupBy("token", "a", "b")
+    return grouped.applyInPandas(run, "doc_id long, other long").distinct()
+
+
+def _marks(tokens: np.ndarray) -> bytes:
+    """Signature and parities of a set, for ``_open_pairs`` and ``_probe``."""
+    return signature(tokens).tobytes() + parities(tokens)
+
+
+def _probe(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    return may_be_similar(a[BITS // 64 :], b[BITS // 64 :], percent)
+
+
 def _with_tokens(rare: DataFrame, wanted: np.ndarray) -> DataFrame:
     """One row per document and rare token, for the tokens that pass the filter."""
 

@@ -46,16 +46,23 @@ def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool
     return 100 * (both - apart) >= percent * (both + apart)
 
 
+def signature(tokens: np.ndarray) -> np.ndarray:
+    """Bitmap of ``BITS`` bits in which the bits of all tokens are set."""
+    bitmap = np.zeros(BITS // 64, np.uint64)
+    place = tokens % np.uint64(BITS)
+    np.bitwise_or.at(bitmap, (place >> np.uint64(6)).astype(int), np.uint64(1) << (place & np.uint64(63)))
+    return bitmap
+
+
 class SignatureTree:
-    """Levels from the leaves up; node k of a level covers nodes 8k to 8k+7 below."""
-
-    def __init__(self, sets: list[np.ndarray]):
-        self.order = np.argsort([len(s) for s in sets], kind="stable")
-        sizes = np.array([len(sets[i]) for i in self.order])
-        bitmaps = np.zeros((len(sets), BITS // 64), np.uint64)
-        for row, i in zip(bitmaps, self.order):
-            place = sets[i].view(np.uint64) % np.uint64(BITS)
-            np.bitwise_or.at(row, (place >> np.uint64(6)).astype(int), np.uint64(1) << (place & np.uint64(63)))
+    """Levels from the leaves up; node k of a level covers nodes 8k to 8k+7 below.
+
+    Built from the ``signature`` and the size of each set. Leaves are in the order of size.
+    """
+
+    def __init__(self, bitmaps: np.ndarray, sizes: np.ndarray):
+        self.order = np.argsort(sizes, kind="stable")
+        sizes, bitmaps = sizes[self.order], bitmaps[self.order]
         # Tokens that share a bit with another of their set: the bitmap hides as many.
         hidden = sizes - np.bitwise_count(bitmaps).sum(axis=1).astype(int)
         self.levels = [(bitmaps, sizes, sizes, hidden)]
@@ -80,6 +87,32 @@ class SignatureTree:
         return near & ((100 + percent) * most >= percent * (low[a] + low[b]))
 
 
+    def candidates(self, label: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of sets that may be similar and don't have the same ``label`` yet."""
+        order, label = self.order, label[self.order]
+        top = len(self.levels) - 1
+        a = b = np.zeros(1, int)
+        for level in range(top, -1, -1):
+            if level < top:
+                step = np.arange(FANOUT)
+                a, b = (
+                    (a[:, None, None] * FANOUT + step[None, :, None] + 0 * step[None, None, :]).ravel(),
+                    (b[:, None, None] * FANOUT + step[None, None, :] + 0 * step[None, :, None]).ravel(),
+                )
+                inside = (a <= b) & (b < len(self.levels[level][0]))
+                a, b = a[inside], b[inside]
+            # Nodes whose sets all hang together already have nothing to add.
+            at = np.arange(0, len(order), FANOUT**level)
+            low, high = np.minimum.reduceat(label, at), np.maximum.reduceat(label, at)
+            open_ = ~((low[a] == high[a]) & (low[b] == high[b]) & (low[a] == low[b]))
+            a, b = a[open_], b[open_]
+            keep = np.concatenate(
+                [self.may_match(level, x, y, percent) for x, y in _parts(a, b)] or [np.zeros(0, bool)]
+            )
+            a, b = a[keep], b[keep]
+        return order[a], order[b]
+
+
 def link(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     """For each set the smallest index that a chain of similar sets leads to.
 
@@ -92,33 +125,12 @@ def link(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
         if a != b and similar(sets[i], sets[j], percent):
             label[label == max(a, b)] = min(a, b)
 
-    tree = SignatureTree(sets)
-    order = tree.order
+    tree = SignatureTree(np.stack([signature(s) for s in sets]), np.array([len(s) for s in sets]))
     # Neighbours in size and copies of the first one link most sets at once.
-    for k in range(1, len(order)):
+    for k in range(1, len(sets)):
         compare(0, k)
-        compare(order[k - 1], order[k])
-    top = len(tree.levels) - 1
-    a = b = np.zeros(1, int)
-    for level in range(top, -1, -1):
-        if level < top:
-            step = np.arange(FANOUT)
-            a, b = (
-                (a[:, None, None] * FANOUT + step[None, :, None] + 0 * step[None, None, :]).ravel(),
-                (b[:, None, None] * FANOUT + step[None, None, :] + 0 * step[None, :, None]).ravel(),
-            )
-            inside = (a <= b) & (b < len(tree.levels[level][0]))
-            a, b = a[inside], b[inside]
-        # Nodes whose sets all hang together already have nothing to add.
-        at = np.arange(0, len(order), FANOUT**level)
-        low, high = np.minimum.reduceat(label[order], at), np.maximum.reduceat(label[order], at)
-        open_ = ~((low[a] == high[a]) & (low[b] == high[b]) & (low[a] == low[b]))
-        a, b = a[open_], b[open_]
-        keep = np.concatenate(
-            [tree.may_match(level, x, y, percent) for x, y in _parts(a, b)] or [np.zeros(0, bool)]
-        )
-        a, b = a[keep], b[keep]
-    for i, j in zip(order[a], order[b]):
+        compare(tree.order[k - 1], tree.order[k])
+    for i, j in zip(*tree.candidates(label, percent)):
         compare(i, j)
     return label
 
