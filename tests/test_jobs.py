@@ -238,3 +238,17 @@ def test_partitioned_writes_leave_one_file_for_each_small_partition(spark, scrat
     for name in "ab":
         files = spark.read.parquet(f"{scratch_dir}/{name}").select(F.input_file_name()).distinct()
         assert files.count() == 3
+
+
+def test_append_skips_partitions_without_new_rows(spark, scratch_dir):
+    from thermowatch.sinks import tables
+
+    df = spark.range(300).select("id", F.when(F.col("id") % 5 > 0, F.concat(F.lit("s"), F.col("id") % 5)).alias("service"))
+    tables.append_new(df, scratch_dir, ["id", "service"], ["service"])
+    existing = spark.read.schema(df.schema).parquet(scratch_dir)
+    found = tables._in_partitions_of(existing, df.where("id in (3, 4, 5)"), ["service"])
+    assert {r.service for r in found.select("service").distinct().collect()} == {"s3", "s4", None}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan
+    tables.append_new(df.where("id < 9"), scratch_dir, ["id", "service"], ["service"])
+    assert existing.count() == 300

@@ -43,6 +43,7 @@ NESTED = [
     '{"value" : {"value": [1e2, "]"]},\n\t"b": "a \\\\ \\" } é"}',
     "[]",
     "[" * 12 + "0.10" + "]" * 12,
+    "[" * 50 + '1.50, {"value": [2.0, "}"]}' + "]" * 50,
     "-0.50",
     "true",
 ]

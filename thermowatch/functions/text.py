@@ -23,7 +23,8 @@ _BARE_VALUE_NUMBER = (
     r"(?=\s*[,}\]])"
 )
 
-# An object or array right after such a key, with up to NESTING levels inside.
+# An object or array right after such a key, with up to NESTING levels inside. Deeper ones
+# are found by counting brackets, which is slower.
 NESTING = 12
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _inside = rf'(?:[^"\[\]{{}}]++|{_STRING})*+'
@@ -31,6 +32,8 @@ for _ in range(NESTING):
     _inside = rf'(?:[^"\[\]{{}}]++|{_STRING}|[\[{{]{_inside}[\]}}])*+'
 _NESTED_KEY = r'"value"(?<!\\"value")\s*:\s*[\[{]'
 _NESTED_VALUE = r'(?s)("value"(?<!\\"value")\s*:\s*)' + rf"([\[{{]{_inside}[\]}}])"
+# Strings, single brackets, and what lies between them.
+_PARTS = r"""(?s)"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]++|\""""
 # JSON allows no bare control character, so none can be part of a valid body.
 _CUT = "\x01"
 
@@ -43,10 +46,12 @@ def keep_number_text(body: Column) -> Column:
 def keep_value_text(body: Column) -> Column:
     """Turn ``"value"`` members that are not strings into strings of their written text.
 
-    ``true``, ``false`` and ``null`` stay. Values with more than ``NESTING``
-    levels inside stay too, and come back as the parser renders them.
+    ``true``, ``false`` and ``null`` stay.
     """
-    parts = F.split(F.regexp_replace(body, _NESTED_VALUE, f"$1{_CUT}$2{_CUT}"), _CUT)
+    marked = F.regexp_replace(body, _NESTED_VALUE, f"$1{_CUT}$2{_CUT}")
+    # A key that still has its bracket right behind it holds a deeper value, or lies in another one.
+    marked = F.when(marked.rlike(_NESTED_KEY), _mark_by_depth(body)).otherwise(marked)
+    parts = F.split(marked, _CUT)
     joined = F.array_join(
         F.transform(parts, lambda p, i: F.when(i % 2 == 1, _quoted(p)).otherwise(keep_number_text(p))), ""
     )
@@ -54,6 +59,33 @@ def keep_value_text(body: Column) -> Column:
     return F.when(nested, joined).otherwise(keep_number_text(body))
 
 
+def _mark_by_depth(body: Column) -> Column:
+    """``body`` with a ``_CUT`` before and after each object or array that is a value.
+
+    Walks through the parts of the text. ``after`` is 1 behind a "value" string and 2 behind
+    its colon; ``depth`` counts the open brackets of the value that the walk is in.
+    """
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"), F.lit(0).alias("after"))
+
+    def step(state: Column, part: Column) -> Column:
+        opens, closes = part.isin("{", "["), part.isin("}", "]")
+        inside = state["depth"] > 0
+        begins = ~inside & opens & (state["after"] == 2)
+        depth = (
+            F.when(begins, 1).when(inside & opens, state["depth"] + 1).when(inside & closes, state["depth"] - 1)
+        ).otherwise(state["depth"])
+        ends = inside & (depth == 0)
+        after = F.when(inside, 0).when(part == '"value"', 1).when((state["after"] == 1) & part.rlike(r"^\s*:\s*$"), 2)
+        before, behind = (F.when(here, F.lit(_CUT)).otherwise(F.lit("")) for here in (begins, ends))
+        return F.struct(
+            F.concat(state["text"], before, part, behind).alias("text"),
+            depth.alias("depth"),
+            after.otherwise(0).alias("after"),
+        )
+
+    return F.aggregate(F.regexp_extract_all(body, F.lit(_PARTS), 0), start, step)["text"]
+
+
 def _quoted(text: Column) -> Column:
     """``text`` as a JSON string."""
     for char, escaped in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):

@@ -184,15 +184,17 @@ def timeout_alerts_deadline(
     heartbeats: DataFrame,
     timeout: int = 10,
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
+    last_sec: int | None = None,
 ) -> DataFrame:
     """Timeout alerts on a per-key deadline, without waiting for other sensors.
 
     A key times out at second ``d = sec(h) + timeout + 1`` (``seq`` null)
     when its next heartbeat comes at or after ``d``, or never comes and the
-    input reaches second ``d``; it recovers at the next heartbeat.
+    input reaches second ``d``; it recovers at the next heartbeat. The input ends at
+    ``last_sec``, or else at its last heartbeat.
     """
     hb = with_next_heartbeat(heartbeats, segment_seconds)
-    last_sec = heartbeats.select(F.max("sec")).scalar()
+    last_sec = heartbeats.select(F.max("sec")).scalar() if last_sec is None else F.lit(last_sec)
     deadline = F.col("sec") + F.lit(timeout + 1)
     fires = (F.col("next").isNotNull() & (F.col("next.sec") >= deadline)) | (
         F.col("next").isNull() & (deadline <= last_sec)

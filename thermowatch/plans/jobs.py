@@ -227,7 +227,7 @@ def alert_outbox(
     feed, digests = _feed(spark, tables_dir, out)
     alerts = sk.outbox_rows(feed.where(F.col("detector") != "timeout"), None, channel)
     sk.write_outbox(alerts.unionByName(sk.outbox_rows(digests, "timeout", channel)), f"{out}/outbox")
-    return spark.read.parquet(f"{out}/outbox")
+    return sk.read_outbox(spark, f"{out}/outbox")
 
 
 # ---------------------------------------------------------------- measures

@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -47,6 +47,18 @@ def _matching(rows: DataFrame, others: DataFrame, cols: Sequence[str], how: str)
     return rows.join(others, reduce(and_, same), how)
 
 
+def _in_partitions_of(existing: DataFrame, rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows of ``existing`` in the partitions that ``rows`` fall in.
+
+    Spark skips the other partitions, which it can only do for plain equality. The few
+    partitions of a null are therefore read in any case.
+    """
+    without = reduce(or_, [F.col(c).isNull() for c in cols])
+    # One row for each folder that this write puts files in, so it is small enough to broadcast.
+    touched = rows.select(*cols).where(~without).distinct()
+    return existing.join(F.broadcast(touched), list(cols), "left_semi").unionByName(existing.where(without))
+
+
 def _writer(df: DataFrame, mode: str, partition_cols: Sequence[str] | None) -> DataFrameWriter:
     """A writer that leaves few files in each partition of the table.
 
@@ -69,8 +81,7 @@ def append_new(
     existing = read_if_exists(df.sparkSession, path, schema=df.schema)
     if existing is not None:
         if partition_cols:
-            touched = rows.select(*partition_cols).distinct()
-            existing = _matching(existing, touched, partition_cols, "left_semi")
+            existing = _in_partitions_of(existing, rows, partition_cols)
         rows = _matching(rows, existing.select(*key_cols), key_cols, "left_anti")
     _writer(rows, "append", partition_cols).parquet(path)
 

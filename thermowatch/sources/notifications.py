@@ -58,7 +58,9 @@ def parse_notifications(raw: DataFrame, attributes: Sequence[str] | None = None)
     materialised.
     """
     schema = _FULL_ENVELOPE if attributes is None else _pruned_envelope(attributes)
-    doc = F.from_json(keep_value_text(F.col("body")), schema)
+    # Without attributes there is no value whose text must be kept.
+    wanted = attributes is None or len(attributes) > 0
+    doc = F.from_json(keep_value_text(F.col("body")) if wanted else F.col("body"), schema)
     # The envelope comes out of a generator, so its fields are plain input
     # columns for later operators: a filter on ``data`` cannot be rewritten
     # into one that parses the body again.

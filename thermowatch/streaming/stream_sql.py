@@ -10,7 +10,10 @@ from thermowatch.plans.detectors_sql import TIMEOUT_ALERTS_DEADLINE_SQL, WINDOW_
 
 TIMEOUT_ALERT_STREAM_SQL = (
     "WITH alerts AS ("
-    + TIMEOUT_ALERTS_DEADLINE_SQL
+    # The stream ends at its last notification, with or without an entity in it.
+    + TIMEOUT_ALERTS_DEADLINE_SQL.replace(
+        "(SELECT max(sec) FROM heartbeats)", "(SELECT floor(epoch(max(ts))) FROM notifications)"
+    )
     + ") SELECT service, service_path, entity_id, ts, seq, kind FROM alerts"
 )
 
