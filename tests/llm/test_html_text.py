@@ -55,3 +55,14 @@ def test_self_closed_drawings_hide_nothing_after_them():
     for drawing in ("<svg/>", '<svg class="x" />', "<svg><title/><g><path d='M0'/></g>no</svg>"):
         page = html_text.Page(f"<div><p>Before {drawing} and after</p></div>")
         assert page.text([True] * len(page.tags)) == "Before and after"
+
+
+def test_stray_quotes_in_tags_hide_nothing():
+    first, second = "<p>First <b>bold</b>er", "<p>Second &lt;"
+    changed = [
+        PAGE.replace(first, first.replace("<p>", '<p><img alt="a 5" pipe" src="x">')),
+        PAGE.replace(first, first.replace("<p>", "<p class=it's>")).replace(second, "<p title='a > b' x = \">\">Second &lt;"),
+        PAGE.replace('<a href="x">', '<a href="x"">'),
+    ]
+    assert all(page != PAGE for page in changed)
+    assert html_text.main_texts(html_text.trained(), changed) == [TEXT] * len(changed)
