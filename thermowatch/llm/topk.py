@@ -2,8 +2,9 @@
 
 For vectors q and c, ``2 q.c = |q|^2 + |c|^2 - |q - c|^2``. The distances of both to
 a pivot differ by at most ``|q - c|``, so the largest difference over many pivots
-bounds the score from above. Candidates are scored in the order of their bounds,
-and a query stops where no bound reaches its k-th best score.
+bounds the score from above. The candidates with the highest bounds are scored
+first, then those whose bounds reach the k-th best score so far, and no others.
+Scores are computed in doubles, which are exact for whole numbers below 2^53.
 
 The search runs in blocks: each block of queries meets each block of
 candidates in one task, and the best of all blocks are merged per query.
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 24
+PIVOTS = 64
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
 FIRST_SCORED = 512
@@ -38,44 +39,47 @@ def top_of_block(
 ) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its id, and ids and scores of its best candidates but itself."""
     rng = np.random.default_rng(len(ids))
-    pivots = points[rng.choice(len(points), min(PIVOTS, len(points)), replace=False)].astype(float)
+    points, queries = points.astype(float), queries.astype(float)
+    pivots = points[rng.choice(len(points), min(PIVOTS, len(points)), replace=False)]
 
     def to_pivots(x: np.ndarray) -> np.ndarray:
-        return np.sqrt(((x[:, None, :].astype(float) - pivots[None]) ** 2).sum(2))
+        """One row per pivot. Components are whole numbers, so the squares are exact."""
+        return np.sqrt((pivots**2).sum(1)[:, None] + (x**2).sum(1) - 2 * pivots @ x.T)
 
-    table = np.concatenate([to_pivots(x) for x in np.array_split(points, len(points) // 1024 + 1)])
-    norms = (points.astype(float) ** 2).sum(1)
+    table, norms = to_pivots(points), (points**2).sum(1)
+    apart, gap = np.empty(len(points)), np.empty(len(points))
+    first = max(FIRST_SCORED, 2 * k)
     found = []
-    for q, me, to in zip(queries, own, to_pivots(queries)):
-        apart = np.zeros(len(points))
-        for p, distance in enumerate(to):
-            np.maximum(apart, np.abs(table[:, p] - distance), out=apart)
-        norm = float((q.astype(float) ** 2).sum())
+    for q, me, to in zip(queries, own, to_pivots(queries).T):
+        apart.fill(0)
+        for row, distance in zip(table, to):
+            np.abs(np.subtract(row, distance, out=gap), out=gap)
+            np.maximum(apart, gap, out=apart)
+        norm = float((q**2).sum())
         # Rounding must not lower a bound.
         bounds = (norm + norms - apart**2) / 2 + 1e-9 * (norm + norms) + 1e-6
-        order = np.argsort(-bounds)
-        scores, at, step = np.empty(0, "int64"), 0, max(FIRST_SCORED, 2 * k)
-        best = np.empty(0, "int64")
-        while at < len(order):
-            if len(scores) >= k and bounds[order[at]] < scores[k - 1]:
-                break
-            some = order[at : at + step]
-            some = some[ids[some] != me]
-            best = np.concatenate([best, some])
-            scores = np.concatenate([scores, points[some] @ q])
-            top = np.lexsort((ids[best], -scores))[:k]
-            best, scores = best[top], scores[top]
-            at += step
-            step *= 2
-        found.append((me, ids[best], scores))
+        bounds[ids == me] = -np.inf
+        # The best bounds first: their scores show which of the others can still matter.
+        some = np.argpartition(-bounds, first)[:first] if first < len(points) else np.arange(len(points))
+        scores = points[some] @ q
+        scores[ids[some] == me] = -np.inf
+        if first < len(points):
+            least = np.partition(scores, -k)[-k]
+            bounds[some] = -np.inf
+            more = np.flatnonzero((bounds >= least) & (bounds > -np.inf))
+            some, scores = np.concatenate([some, more]), np.concatenate([scores, points[more] @ q])
+        least = np.partition(scores, -k)[-k] if k < len(scores) else -np.inf
+        best = np.flatnonzero((scores >= least) & (scores > -np.inf))
+        best = best[np.lexsort((ids[some[best]], -scores[best]))[:k]]
+        found.append((me, ids[some[best]], scores[best].astype("int64")))
     return found
 
 
 def search(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     """Per query its ``k`` best: query_id, rank, vec_id, score; ties go to the smaller id.
 
-    ``vectors`` has vec_id and integer components v, small enough that a score
-    fits a long; ``is_query`` is a condition on vec_id. Only vectors of equal length
+    ``vectors`` has vec_id and integer components v, small enough that sums of their
+    products stay below 2^53; ``is_query`` is a condition on vec_id. Only vectors of equal length
     are compared. A repeated row counts once, as a query and as a candidate.
     """
     sizes = vectors.agg(F.count("*").alias("all"), F.count_if(is_query).alias("queries")).first()
