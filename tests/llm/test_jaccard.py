@@ -52,6 +52,7 @@ def made_up_texts(rng: random.Random) -> dict[int, str | None]:
 @pytest.mark.parametrize("group_docs", [1000, 5])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, group_docs):
     monkeypatch.setattr(jaccard, "GROUP_DOCS", group_docs)
+    monkeypatch.setattr(jaccard, "FEW_DOCS", 3)
     texts = made_up_texts(random.Random(group_docs))
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, counts int")
     found = jaccard.similar_groups(docs).collect()

@@ -36,6 +36,8 @@ from thermowatch.llm.tables import packed_row, saved
 COUNT_BITS = 16
 FILTER_BITS = 1 << 24
 GROUP_DOCS = 1000
+#: Documents that share a token are compared pair by pair up to this number, and in trees beyond.
+FEW_DOCS = 16
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -241,12 +243,9 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = PERCENT) -> Da
         open_docs = _filter_of(left.select("doc_id").distinct(), _slot("doc_id"))
         bitmaps = saved(_sets(docs, size, percent, open_docs, None, _marks).drop("rare"), "bitmaps")
         one = F.min(F.struct("doc_id", "n_shingles", "label")).alias("one")
-        other = left.groupBy("token").agg(one).select("token", "one.*").toDF("token", "other", "other_n", "other_label")
-        near = (100 * F.least("n_shingles", "other_n")) >= percent * F.greatest("n_shingles", "other_n")
-        pairs = left.join(other, "token").where((F.col("label") != F.col("other_label")) & near)
-        pairs = pairs.select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other"))
+        probes = left.groupBy("token").agg(one).select("token", "one.*")
         # Bitmaps are far smaller than sets and rule out nearly all pairs.
-        probed = _passing(pairs.distinct(), bitmaps, _probe, percent)
+        probed = _passing(_pairs_of(left, probes, percent), bitmaps, _probe, percent)
         for find in (lambda: probed, lambda: _open_pairs(left, bitmaps, percent)):
             pairs = saved(find(), "pairs")
             if pairs.isEmpty():
@@ -278,6 +277,10 @@ def _open_pairs(left: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     )
     # A shared passage has many tokens with the same documents; one of them will do.
     tokens = tokens.where("low < high").groupBy("members", "n").agg(F.min("token").alias("token"))
+    few = left.join(tokens.where(F.col("n") <= FEW_DOCS).select("token"), "token")
+    pairs = _passing(_pairs_of(few, few, percent), bitmaps, _probe, percent)
+
+    tokens = tokens.where(F.col("n") > FEW_DOCS)
     parts = F.ceil(F.col("n") / GROUP_DOCS).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     # Every two parts of a large group meet somewhere.
@@ -298,7 +301,15 @@ def _open_pairs(left: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
         return pd.DataFrame({"doc_id": ids.min(axis=1), "other": ids.max(axis=1)})
 
     grouped = dealt.join(bitmaps, "doc_id").groupBy("token", "a", "b")
-    return grouped.applyInPandas(run, "doc_id long, other long").distinct()
+    return pairs.union(grouped.applyInPandas(run, "doc_id long, other long")).distinct()
+
+
+def _pairs_of(left: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (doc_id, other) with a common token, different labels and like sizes."""
+    other = others.select("token", "doc_id", "n_shingles", "label").toDF("token", "other", "other_n", "other_label")
+    near = (100 * F.least("n_shingles", "other_n")) >= percent * F.greatest("n_shingles", "other_n")
+    pairs = left.join(other, "token").where((F.col("label") != F.col("other_label")) & near)
+    return pairs.select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other")).distinct()
 
 
 def _marks(tokens: np.ndarray) -> bytes:
