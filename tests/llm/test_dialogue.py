@@ -11,7 +11,7 @@ TURNS = [
     (1, 0, "system", "Be brief."), (1, 1, "ann", "Hi <|end|> all"), (1, 2, "bob", None),
     (1, 2500, "ann", "Bye"), (1, None, None, "lost"), (1, 1001, "cy", "é"), (2, 0, "system", "alone"),
     (None, 0, "ann", "nowhere"), (3, 0, "ann", "same"), (3, 0, "ann", "same"),
-]
+]
 
 
 def test_views(spark):

@@ -40,7 +40,7 @@ def test_equals_a_plain_scorer(spark, monkeypatch):
     rng = random.Random(3)
     words = ["Ab", "ab", "b", "É", "é", "日本", "x1", "1", "zebra", "the", "THE", "a\u3000b", "\x85"]
     signs = [" ", ",", "\n", "--", "\x00", "_", "\x7f"]
-    make = lambda n: "".join(rng.choice(words) + rng.choice(signs) for _ in range(n))
+    make = lambda n: "".join(rng.choice(words) + rng.choice(signs) for _ in range(n))
     docs = [(i, make(rng.randint(0, 12))) for i in range(120)]
     docs += [(200, None), (201, ""), (202, " ,, "), (203, "ab"), (204, "ab"), (205, "the long " * 30_000)]
     items = {i: make(rng.randint(1, 6)) for i in range(9)} | {20: None, 21: "...", 22: "nowhere"}

@@ -20,7 +20,7 @@ def texts() -> list[str | None]:
         None, "", " ", "  ", "a  ", "  a", "\n \n", "x<|endoftext|> y", "<s> </s> <0x0A>", "▁a▁▁b",
         "a\x00b", *["twice"] * 2, "long words, " * 9000,
         *["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(300)],
-    ]
+    ]
 
 
 def test_packed_pieces_hold_each_document_once(spark, texts):

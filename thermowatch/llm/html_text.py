@@ -176,7 +176,7 @@ class Page:
                     chars[k] / blocks[k], texts[k], marks[k] / (chars[k] + 1), chars[k] / (chars[0] + 1),
                     chars[k] / (chars[p] + 1) if p >= 0 else 1, links[p] / (chars[p] + 1) if p >= 0 else 0,
                 )
-            )
+            )
         return np.array(rows, float)
 
     def choose(self, odds: np.ndarray) -> np.ndarray:
@@ -253,7 +253,7 @@ def invented_page(rng: random.Random) -> str:
             ('<div class="post-content">', "</div>"), ('<div id="content"><div>', "</div></div>"), ("<div>", "</div>"),
             ('<section class="x1">', "</section>"), ("", ""),
         ]
-    )
+    )
     before = "".join(around() for _ in range(rng.randint(0, 4)))
     after = "".join(around() for _ in range(rng.randint(0, 4)))
     return f"<html><body>{before}{opened}{blocks()}{closed}{after}</body></html>"

@@ -125,7 +125,7 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
         yield _batch([*none, pa.array([counts], pa.list_(pa.int64()))])
 
     names = ["doc_id", "n_shingles", "sum1", "sum2", "band1", "band2", "counts"]
-    _batch = lambda columns: pa.RecordBatch.from_arrays(columns, names=names)
+    _batch = lambda columns: pa.RecordBatch.from_arrays(columns, names=names)
     kinds = ", ".join(f"{c} long" for c in names[:-1])
     return docs.mapInArrow(run, f"{kinds}, counts array<long>")
 

@@ -79,7 +79,7 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         table = _word_table(tokenizer_dir)
-        whole = lambda texts: ([t] for t in texts)
+        whole = lambda texts: ([t] for t in texts)
         for part in (p for batch in batches for p in slices(batch, "text")):
             ids, ends = table.ids(part["text"], whole, ODD_SPACES)
             rows: list[tuple] = []

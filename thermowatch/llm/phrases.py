@@ -208,7 +208,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
         "lang", "phrase", "a", "k",
         F.array_join(F.expr("slice(w, 1, k)"), " ").alias("first"),
         F.array_join(F.expr("slice(w, k + 1, size(w) - k)"), " ").alias("rest"),
-    )
+    )
     counted = cuts.join(parts.toDF("lang", "first", "l"), ["lang", "first"]).join(
         parts.toDF("lang", "rest", "r"), ["lang", "rest"]
     )

@@ -100,8 +100,8 @@ def _classes() -> np.ndarray:
 
 def _made_up(rng: random.Random) -> tuple[str, int]:
     """An invented personal datum, or a harmless number (label 0)."""
-    digits = lambda *n: ["".join(rng.choices("0123456789", k=k)) for k in n]
-    word = lambda: "".join(rng.choices("abcdefghilmnorstuvwz", k=rng.randint(2, 8)))
+    digits = lambda *n: ["".join(rng.choices("0123456789", k=k)) for k in n]
+    word = lambda: "".join(rng.choices("abcdefghilmnorstuvwz", k=rng.randint(2, 8)))
     sign = rng.choice("- .")
     makers = [
         lambda: (f"{word()}{rng.choice(['', '.', '_'])}{word()}@{word()}.{rng.choice(['com', 'org', 'de'])}", 1),
@@ -216,7 +216,7 @@ def trained(seed: int = 1) -> dict[str, np.ndarray]:
         "inputs": (n_signs, 4 * HIDDEN), "within": (HIDDEN, 4 * HIDDEN),
         "inputs_back": (n_signs, 4 * HIDDEN), "within_back": (HIDDEN, 4 * HIDDEN),
         "out": (2 * HIDDEN, k), "bias": (k,), "moves": (k, k),
-    }
+    }
     w = {name: rng.normal(0, 0.3, s).astype(np.float32) for name, s in shapes.items()}
     first, second = ({name: np.zeros_like(x) for name, x in w.items()} for _ in range(2))
     for step in range(1, TRAIN_ROUNDS + 1):
