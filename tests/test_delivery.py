@@ -24,7 +24,7 @@ def test_delivery_check_matches_reference(spark, folder):
 def test_confirmation_by_value_and_time(spark):
     rng = random.Random(9)
     start = dt.datetime(2026, 3, 2, 11, 59)
-    at = lambda s: start + dt.timedelta(seconds=s)
+    at = lambda s: start + dt.timedelta(seconds=s)
     measured = [("R1", rng.randint(0, 400) / 2, rng.choice([0.0, 1.5, 2.0])) for _ in range(300)]
     notified = [("R1", rng.randint(0, 600) / 2, rng.choice([-0.0, 1.5, 7.0])) for _ in range(20)]
     # Exactly a minute later across the full hour, a moment later than that, and another sensor.

@@ -59,3 +59,14 @@ def test_nested_values_keep_their_written_text(spark, value):
     rows = attribute_rows(entities_from_raw(raw)).collect()
     found = sorted((r["pos"], r["attr_name"], r["attr_value"]) for r in rows)
     assert found == [(p, n, v) for p in (0, 1) for n, v in (("a", value), ("value", value), ("z", "2.0"))]
+
+
+def test_numbers_written_as_program_code_are_no_readings(spark):
+    from thermowatch.operators.readings import reading_reason
+
+    texts = {
+        "21.5": None, " -3.e2\n": None, ".5": None, "1e39": "not_finite", "NaN": "not_finite", "-Infinity": "not_finite",
+        "21.5f": "not_numeric", "70d": "not_numeric", "0x1p3": "not_numeric", "": "not_numeric", "warm": "not_numeric",
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", reading_reason(F.col("t")).alias("r"))
+    assert {r.t: r.r for r in rows.collect()} == texts

@@ -94,7 +94,7 @@ def train(examples: DataFrame) -> PipelineModel:
     regression = LogisticRegression(
         featuresCol="_features", labelCol="_label", probabilityCol="_probability",
         rawPredictionCol="_raw", predictionCol="_predicted", regParam=1e-4, maxIter=50,
-    )
+    )
     model = regression.fit(vectors.transform(labelled))
     return PipelineModel(stages=[vectors, model])
 

@@ -27,6 +27,10 @@ READING_COLUMNS = [
 ]
 
 
+#: Texts that the cast takes for numbers although only program code writes them so: 21.5f, 70d, 0x1p3.
+CODE_NUMBER = r"(?i)^[+-]?(0x.*|\.?[0-9].*[fd])$"
+
+
 def _is_finite(value: Column) -> Column:
     return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")).cast("float"))
 
@@ -34,10 +38,11 @@ def _is_finite(value: Column) -> Column:
 def reading_reason(raw_text: Column) -> Column:
     """Why a value text gives no reading: ``missing``, ``not_numeric``,
     ``not_finite``; null for a usable reading."""
-    number = strip_ws(raw_text).try_cast("float")
+    text = strip_ws(raw_text)
+    number = text.try_cast("float")
     return (
         F.when(raw_text.isNull(), F.lit("missing"))
-        .when(number.isNull(), F.lit("not_numeric"))
+        .when(number.isNull() | text.rlike(CODE_NUMBER), F.lit("not_numeric"))
         .when(~_is_finite(number), F.lit("not_finite"))
     )
 

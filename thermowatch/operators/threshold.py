@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermowatch.functions.ordered import DEFAULT_SEGMENT_SECONDS, carry, time_segment
+from thermowatch.operators.alerts import alerts_only
 
 KEY = ["service", "service_path", "entity_id"]
 ORDER = ["ts", "seq", "pos"]
@@ -79,14 +80,15 @@ def threshold_alerts(
     """
     banded = with_bands(readings, low, high, segment_seconds, drop_copies)
     kind = band_change_kind(F.col("prev_band"), F.col("band"))
-    return banded.select(
+    judged = banded.select(
         *KEY,
         "ts",
         "seq",
         F.lit("threshold").alias("detector"),
         kind.alias("kind"),
         "raw_value",
-    ).where(F.col("kind").isNotNull())
+    )
+    return alerts_only(judged)
 
 
 EPISODE_COLUMNS = [
