@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from thermowatch.llm import pii
 
 # All personal data here is made up.
@@ -41,6 +43,30 @@ def test_model_labels_new_windows():
     assert (found[personal] > 0).mean() > 0.9 and (found[~personal] == 0).mean() > 0.97
 
 
+def test_names_without_digits_are_found():
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("aaeeioulnrstdm", k=rng.randint(3, 8)))
+    before, after = ([" ".join(word() for _ in range(6)) for _ in range(300)] for _ in range(2))
+    names = [f"{rng.choice(['Mrs.', 'Frau', 'Herr', 'Mr.'])} {word().capitalize()}" for _ in range(300)]
+    found = pii.model_spans(pii.trained(), [f"{b} {n} {a}" for b, n, a in zip(before, names, after)])
+    hits = [any(s < len(b) + 1 + len(n) and e > len(b) + 1 for _, s, e in f) for b, n, f in zip(before, names, found)]
+    assert sum(hits) > 0.6 * len(hits), sum(hits)
+    plain = pii.model_spans(pii.trained(), before + after)
+    assert not any(plain)
+
+
+def test_stretches_give_the_labels_of_one_pass():
+    rng, moves = np.random.default_rng(5), pii.trained()["moves"]
+    for spread in (3, 6):
+        scores = rng.normal(0, spread, (4000, len(pii.LABELS))).astype(np.float32)
+        scores[:, 0] += 4
+        edges = np.zeros(len(scores), bool)
+        edges[[0, -1]] = True
+        scores[edges, 0] = 1e5
+        whole = pii.best_labels(moves, scores, np.array([len(scores)]))
+        assert whole.any() and (pii.joint_labels(moves, scores, edges) == whole).all()
+
+
 def test_spans_and_masks(spark):
     long = "plain words only " * 8000
     rows = [(1, "Call 555-010-0199 or ann@example.com now", 0), (2, None, 0), (3, "", 0), (4, long, 0), (4, long, 0)]

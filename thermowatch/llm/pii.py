@@ -2,14 +2,14 @@
 
 The patterns find e-mail addresses, IP addresses, card numbers that pass the Luhn
 test and international phone numbers. A bidirectional LSTM with CRF
-transitions, trained in numpy on labelled spans, adds others, such as local phone
-and identity numbers. It reads windows of ``WINDOW`` characters that overlap by
-half. A character's label scores are the mean over its windows, where a window counts
-more the nearer its middle is. Each stretch of text is then decoded as a whole, so that
-no window's border can cut a span.
-
-Every personal span holds a digit or an @, so windows without either need no
-reading. A null text counts as an empty one.
+transitions, trained in numpy on labelled spans, adds others: local phone and identity
+numbers, titled names and street addresses. It reads the whole text in windows of
+``WINDOW`` characters that overlap by ``OVERLAP``. There a character's label scores are
+the mean over both windows, where a window counts more the farther its border is. Each
+text is then decoded as a whole, so that no window's border can cut a span.
+
+A null text counts as an empty one. An empty table gives no rows, and repeated rows are
+each answered alike. Texts of any length are read to their end.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import functools
 import hashlib
 import random
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,12 +29,19 @@ from pyspark.sql import functions as F
 from thermowatch.llm.chunks import slices
 
 KINDS = ["email", "ip", "card", "phone"]
-LABELS = ["", *KINDS, "id"]
-WINDOW = 64
+LABELS = ["", *KINDS, "id", "name", "address"]
+WINDOW = 256
+OVERLAP = 32
+STEP = WINDOW - OVERLAP
+#: Windows scored at once.
+LANES = 1024
 HIDDEN = 12
-TRAIN_ROUNDS = 500
+TRAIN_ROUNDS = 600
+TRAIN_WINDOW = 64
 TRAIN_BATCH = 96
 SHORTEST = 7
+#: Kinds that are told by their words, not by an @ or ``SHORTEST`` digits. Names hold no digit, addresses do.
+WORDED = ["name", "address"]
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NAME = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -84,24 +92,34 @@ def pattern_spans(text: str) -> list[Span]:
 _OWN_CLASS = "@.-+() \n_%\"'=/:,#*|"
 
 
+DIGIT = len(_OWN_CLASS)
+
+
 @functools.cache
 def _classes() -> np.ndarray:
-    """Class of each code point up to 127, then of all others."""
-    table = np.full(129, len(_OWN_CLASS) + 4, np.int64)
-    for c in range(128):
-        x = chr(c)
-        if x in _OWN_CLASS:
-            table[c] = _OWN_CLASS.index(x)
-        elif x.isalnum():
-            table[c] = len(_OWN_CLASS) + (0 if x.isdigit() else 1 if x.islower() else 2)
-    table[128] = len(_OWN_CLASS) + 3
+    """Class of each code point up to 127, then of all others: digits share one, letters don't."""
+    letters = string.ascii_letters
+    table = np.full(129, DIGIT + 1 + len(letters), np.int64)
+    for c in map(chr, range(128)):
+        if c.isdigit():
+            table[ord(c)] = DIGIT
+        elif c in letters:
+            table[ord(c)] = DIGIT + 1 + letters.index(c)
+        elif c in _OWN_CLASS:
+            table[ord(c)] = _OWN_CLASS.index(c)
     return table
 
 
+#: Letters about as often as in European languages.
+_LETTERS = "aaaaeeeeeeiiiinnnnoooorrrrssssttttddllllhhccuuummppggbbffvvwkyzxjq"
+
+
 def _made_up(rng: random.Random) -> tuple[str, int]:
     """An invented personal datum, or a harmless number (label 0)."""
     digits = lambda *n: ["".join(rng.choices("0123456789", k=k)) for k in n]
-    word = lambda: "".join(rng.choices("abcdefghilmnorstuvwz", k=rng.randint(2, 8)))
+    word = lambda: "".join(rng.choices(_LETTERS, k=rng.randint(2, 8)))
+    title = rng.choice(["Mr", "Mr.", "Mrs", "Mrs.", "Ms", "Ms.", "Dr.", "Herr", "Frau"])
+    road = rng.choice(["Street", "Road", "Avenue", "Lane"])
     sign = rng.choice("- .")
     makers = [
         lambda: (f"{word()}{rng.choice(['', '.', '_'])}{word()}@{word()}.{rng.choice(['com', 'org', 'de'])}", 1),
@@ -111,6 +129,8 @@ def _made_up(rng: random.Random) -> tuple[str, int]:
         lambda: (f"({digits(3)[0]}) {'-'.join(digits(3, 4))}", 4),
         lambda: (sign.join(digits(3, 3, 4)), 4),
         lambda: ("-".join(digits(3, 2, 4)), 5),
+        lambda: (" ".join([title, *(word().capitalize() for _ in range(rng.randint(1, 2)))]), 6),
+        lambda: (f"{rng.randint(1, 999)} {word().capitalize()} {road}", 7),
         lambda: (digits(rng.randint(1, 6))[0], 0),
         lambda: ("".join(rng.choices("0123456789abcdef", k=rng.choice([16, 32, 40]))), 0),
         lambda: (f"{rng.randint(1900, 2100)}-{rng.randint(10, 12)}-{rng.randint(10, 31)}", 0),
@@ -123,22 +143,27 @@ def _made_up(rng: random.Random) -> tuple[str, int]:
 
 def labelled_windows(rng: random.Random, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Character classes and labels of ``n`` invented windows."""
-    signs, labels = np.zeros((n, WINDOW), np.int64), np.zeros((n, WINDOW), np.int64)
+    signs, labels = np.zeros((n, TRAIN_WINDOW), np.int64), np.zeros((n, TRAIN_WINDOW), np.int64)
     for k in range(n):
         text, marks = "", []
-        while len(text) < 2 * WINDOW:
+        loud, proud = rng.random() < 0.1, rng.random() < 0.2
+        word = ""
+        while len(text) < 2 * TRAIN_WINDOW:
             if rng.random() < 0.2:
                 part, label = _made_up(rng)
             else:
-                part, label = "".join(rng.choices("aeinorstdlhcé", k=rng.randint(1, 9))), 0
-                part = part.capitalize() if rng.random() < 0.2 else part
-            after = rng.choice([" "] * 8 + [", ", ".\n", ". ", '" ', "### "])
+                # Words may recur, and all be loud or begin with a capital.
+                if not word or rng.random() < 0.9 - 0.5 * proud:
+                    word = "".join(rng.choices(_LETTERS + "é", k=rng.randint(1, 9)))
+                part, label = word, 0
+                part = part.upper() if loud else part.capitalize() if proud or rng.random() < 0.2 else part
+            after = rng.choice([" "] * 8 + [", ", ".\n", ". ", '" ', "### ", "!! "])
             text += part + after
             marks += [label] * len(part) + [0] * len(after)
-        start = rng.randrange(WINDOW)
+        start = rng.randrange(TRAIN_WINDOW)
         codes = np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), 128)
-        signs[k] = _classes()[codes[start : start + WINDOW]]
-        labels[k] = marks[start : start + WINDOW]
+        signs[k] = _classes()[codes[start : start + TRAIN_WINDOW]]
+        labels[k] = marks[start : start + TRAIN_WINDOW]
     return signs, labels
 
 
@@ -178,7 +203,7 @@ def _lstm_back(signs, inputs, within, kept, into) -> tuple[np.ndarray, np.ndarra
             [dc * g * i * (1 - i), dc * before * f * (1 - f), dh * squashed * o * (1 - o), dc * i * (1 - g**2)],
             axis=1,
         )
-        np.add.at(d_inputs, signs[t], gates)
+        d_inputs += (np.arange(len(inputs))[:, None] == signs[t]).astype(np.float32) @ gates
         d_within += h_before.T @ gates
         dh, dc = gates @ within.T, dc * f
     return d_inputs, d_within
@@ -232,7 +257,7 @@ def trained(seed: int = 1) -> dict[str, np.ndarray]:
         d_scores, d_moves = _crf_gradient(states @ w["out"] + w["bias"], w["moves"], gold)
         into = d_scores @ w["out"].T
         grads = {"moves": d_moves, "bias": d_scores.sum(axis=(0, 1))}
-        grads["out"] = np.einsum("tnh,tnk->hk", states, d_scores)
+        grads["out"] = states.reshape(-1, 2 * HIDDEN).T @ d_scores.reshape(-1, k)
         grads["inputs"], grads["within"] = _lstm_back(signs, w["inputs"], w["within"], kept, into[:, :, :HIDDEN])
         grads["inputs_back"], grads["within_back"] = _lstm_back(
             signs[::-1], w["inputs_back"], w["within_back"], kept_back, into[::-1, :, HIDDEN:]
@@ -247,9 +272,31 @@ def trained(seed: int = 1) -> dict[str, np.ndarray]:
 
 
 def label_scores(w: dict[str, np.ndarray], signs: np.ndarray) -> np.ndarray:
-    """Scores of each label (time, window, label) from both directions."""
-    scores = _lstm(signs, w["inputs"], w["within"]) @ w["out"][:HIDDEN] + w["bias"]
-    scores += _lstm(signs[::-1], w["inputs_back"], w["within_back"])[::-1] @ w["out"][HIDDEN:]
+    """Scores of each label (time, label, window) from both directions.
+
+    Works in place on twice the hidden states, since a sigmoid is half a tanh plus a half.
+    """
+    steps, n = signs.shape
+    scores = np.empty((steps, len(LABELS), n), np.float32)
+    scores[:] = w["bias"][:, None]
+    scale = np.repeat(np.float32([0.5, 0.5, 0.5, 1]), HIDDEN)
+    for way, order, out in (("", range(steps), w["out"][:HIDDEN]), ("_back", range(steps)[::-1], w["out"][HIDDEN:])):
+        inputs, within, out = w["inputs" + way] * scale, (w["within" + way] * scale / 2).T.copy(), out.T / 2
+        h, c = np.zeros((2, HIDDEN, n), np.float32)
+        gates = np.empty((4 * HIDDEN, n), np.float32)
+        i, f, o, g = gates.reshape(4, HIDDEN, n)
+        for t in order:
+            np.matmul(within, h, out=gates)
+            gates += inputs[signs[t]].T
+            np.tanh(gates, out=gates)
+            gates[: 3 * HIDDEN] += 1
+            c *= f
+            i *= g
+            c += i
+            c *= 0.5
+            np.tanh(c, out=h)
+            h *= o
+            scores[t] += out @ h
     return scores
 
 
@@ -280,64 +327,84 @@ def best_labels(moves: np.ndarray, scores: np.ndarray, lengths: np.ndarray) -> n
 def decode(w: dict[str, np.ndarray], signs: np.ndarray) -> np.ndarray:
     """Best labels (time, window) of windows that have nothing to do with each other."""
     steps, n = signs.shape
-    scores = label_scores(w, signs).transpose(1, 0, 2).reshape(steps * n, -1)
+    scores = label_scores(w, signs).transpose(2, 0, 1).reshape(steps * n, -1)
     return best_labels(w["moves"], scores, np.full(n, steps)).reshape(n, steps).T
 
 
-def stretch_labels(w: dict[str, np.ndarray], signs: np.ndarray, telling: np.ndarray) -> np.ndarray:
-    """Label of each character, 0 where no window with a telling one reaches."""
-    half = WINDOW // 2
-    labels = np.zeros(len(signs), np.int8)
-    # Window k covers the blocks k and k + 1.
-    begins = np.arange(0, len(signs), half)
-    blocks = np.add.reduceat(telling, begins) > 0
-    windows = np.flatnonzero(blocks[:-2] | blocks[1:-1])
-    if not len(windows):
-        return labels
-    first, second = np.zeros((2, len(blocks)), bool)
-    first[windows] = second[windows + 1] = True
-    covered = first | second
-    place = np.cumsum(covered) - 1
-    weight = (np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]) + 0.5).astype(np.float32) / half
-    scores = np.zeros((int(covered.sum()), half, len(LABELS)), np.float32)
-    for some in np.array_split(windows, len(windows) // 8192 + 1):
-        each = label_scores(w, signs[some * half + np.arange(WINDOW)[:, None]]) * weight[:, None, None]
-        scores[place[some]] += each[:half].transpose(1, 0, 2)
-        scores[place[some + 1]] += each[half:].transpose(1, 0, 2)
-    scores /= (first[covered, None] * weight[:half] + second[covered, None] * weight[half:])[:, :, None]
-    # Blocks of nothing but line ends lie between texts, and end a stretch.
-    used = covered & (np.add.reduceat(signs != _OWN_CLASS.index("\n"), begins, dtype=np.int64) > 0)
-    at = np.flatnonzero(used)
-    cuts = np.flatnonzero(np.diff(at, prepend=-2) > 1)
-    lengths = np.diff(cuts, append=len(at)) * half
-    found = best_labels(w["moves"], scores[place[at]].reshape(-1, len(LABELS)), lengths)
-    labels[at[:, None] * half + np.arange(half)] = found.reshape(-1, half)
+def character_scores(w: dict[str, np.ndarray], signs: np.ndarray) -> np.ndarray:
+    """Label scores of each character (time, label), over all windows that hold it."""
+    n = -(-len(signs) // STEP)
+    padded = np.full((n + 1) * STEP, _OWN_CLASS.index("\n"))
+    padded[: len(signs)] = signs
+    rise = (np.arange(OVERLAP, dtype=np.float32) + 0.5) / OVERLAP
+    weight = np.concatenate([rise, np.ones(WINDOW - 2 * OVERLAP, np.float32), rise[::-1]])
+    scores = np.zeros((n + 1, STEP, len(LABELS)), np.float32)
+    for k in range(0, n, LANES):
+        some = np.arange(k, min(n, k + LANES))
+        each = label_scores(w, padded[some * STEP + np.arange(WINDOW)[:, None]]) * weight[:, None, None]
+        each = each.transpose(2, 0, 1)
+        scores[some] += each[:, :STEP]
+        scores[some + 1, :OVERLAP] += each[:, STEP:]
+    return scores.reshape(-1, len(LABELS))[: len(signs)]
+
+
+def joint_labels(moves: np.ndarray, scores: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """Best labels of texts that stand behind each other, with 0 wherever ``between`` holds.
+
+    A span must win back what the transitions into and out of it cost. Places that are in no
+    run of characters that could do so hold label 0, and the stretches between them are
+    decoded apart, with the same result as one pass over everything.
+    """
+    none, stay = float(moves[0, 0]), float(moves[1:, 1:].max())
+    toll = stay + none - float(moves[0, 1:].max()) - float(moves[1:, 0].max())
+    won = (scores[:, 1:].max(axis=1) - scores[:, 0]).astype(float) + stay - none
+    won[between] = -1000
+    sums = np.cumsum(won)
+    best = np.maximum.accumulate(sums[::-1])[::-1] - np.minimum.accumulate(np.append(0, sums[:-1]))
+    open_ = np.flatnonzero((best > toll - 0.01) & ~between)
+    labels = np.zeros(len(scores), np.int8)
+    if len(open_):
+        # A place with label 0 on either side belongs to each stretch.
+        near = np.zeros((2, len(scores)), bool)
+        near[0, open_] = near[1, np.concatenate([open_ - 1, open_, open_ + 1])] = True
+        at = np.flatnonzero(near[1])
+        held = scores[at]
+        held[~near[0, at], 1:] = -1e6
+        cuts = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+        labels[at] = best_labels(moves, held, np.diff(cuts, append=len(at)))
     return labels
 
 
 def model_spans(w: dict[str, np.ndarray], texts: list[str]) -> list[list[Span]]:
     """Spans that the model finds in each text."""
-    # Texts stand behind each other, apart by a window of line ends.
-    gap = "\n" * WINDOW
-    flat = gap + gap.join(texts) + gap * 2
+    # Texts stand behind each other, apart by as many line ends as windows overlap.
+    gap = "\n" * OVERLAP
+    flat = gap + gap.join(texts) + gap
     codes = np.frombuffer(flat.encode("utf-32-le"), "<u4")
     signs = _classes()[np.minimum(codes, 128)]
-    telling = (signs == len(_OWN_CLASS)) | (signs == 0)
-    labels = stretch_labels(w, signs, telling)
-    starts = np.cumsum([WINDOW, *[len(t) + WINDOW for t in texts]])
+    starts = np.cumsum([OVERLAP, *[len(t) + OVERLAP for t in texts]])
+    between = np.zeros(len(signs), bool)
+    between[(starts[:, None] - 1 - np.arange(OVERLAP)).ravel()] = True
+    labels = joint_labels(w["moves"], character_scores(w, signs), between)
     edges = np.flatnonzero(np.diff(labels, prepend=0, append=0))
     found: list[list[Span]] = [[] for _ in texts]
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        if labels[a] and b - a >= SHORTEST and telling[a:b].sum() >= (1 if "@" in flat[a:b] else SHORTEST):
+        kind = LABELS[labels[a]]
+        digits = int((signs[a:b] == DIGIT).sum())
+        if kind in WORDED:
+            whole = digits > 0 if kind == "address" else digits == 0 and flat[a].isupper()
+        else:
+            whole = "@" in flat[a:b] or digits >= SHORTEST
+        if kind and b - a >= SHORTEST and whole:
             k = int(np.searchsorted(starts, a, side="right")) - 1
-            start, end = max(0, a - int(starts[k])), min(len(texts[k]), b - int(starts[k]))
+            start, end = a - int(starts[k]), b - int(starts[k])
             part = texts[k][start:end]
             start += len(part) - len(part.lstrip(_EDGES))
             end -= len(part) - len(part.rstrip(_EDGES + "("))
             digits = re.sub("[^0-9]", "", texts[k][start:end])
             # The model can't do sums: what it takes for a card must pass the test too.
-            if end > start and (LABELS[labels[a]] != "card" or 13 <= len(digits) <= 19 and luhn(digits)):
-                found[k].append((LABELS[labels[a]], start, end))
+            if end > start and (kind != "card" or 13 <= len(digits) <= 19 and luhn(digits)):
+                found[k].append((kind, start, end))
     return found
 
 
