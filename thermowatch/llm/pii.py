@@ -34,7 +34,7 @@ WINDOW = 256
 OVERLAP = 32
 STEP = WINDOW - OVERLAP
 #: Windows scored at once.
-LANES = 1024
+LANES = 512
 HIDDEN = 12
 TRAIN_ROUNDS = 600
 TRAIN_WINDOW = 64
@@ -272,16 +272,16 @@ def trained(seed: int = 1) -> dict[str, np.ndarray]:
 
 
 def label_scores(w: dict[str, np.ndarray], signs: np.ndarray) -> np.ndarray:
-    """Scores of each label (time, label, window) from both directions.
+    """Scores of each label (time, window, label) from both directions.
 
     Works in place on twice the hidden states, since a sigmoid is half a tanh plus a half.
     """
     steps, n = signs.shape
-    scores = np.empty((steps, len(LABELS), n), np.float32)
-    scores[:] = w["bias"][:, None]
+    scores = np.empty((steps, n, len(LABELS)), np.float32)
+    scores[:] = w["bias"]
     scale = np.repeat(np.float32([0.5, 0.5, 0.5, 1]), HIDDEN)
     for way, order, out in (("", range(steps), w["out"][:HIDDEN]), ("_back", range(steps)[::-1], w["out"][HIDDEN:])):
-        inputs, within, out = w["inputs" + way] * scale, (w["within" + way] * scale / 2).T.copy(), out.T / 2
+        inputs, within, out = w["inputs" + way] * scale, (w["within" + way] * scale / 2).T.copy(), out / 2
         h, c = np.zeros((2, HIDDEN, n), np.float32)
         gates = np.empty((4 * HIDDEN, n), np.float32)
         i, f, o, g = gates.reshape(4, HIDDEN, n)
@@ -296,7 +296,7 @@ def label_scores(w: dict[str, np.ndarray], signs: np.ndarray) -> np.ndarray:
             c *= 0.5
             np.tanh(c, out=h)
             h *= o
-            scores[t] += out @ h
+            scores[t] += h.T @ out
     return scores
 
 
@@ -327,7 +327,7 @@ def best_labels(moves: np.ndarray, scores: np.ndarray, lengths: np.ndarray) -> n
 def decode(w: dict[str, np.ndarray], signs: np.ndarray) -> np.ndarray:
     """Best labels (time, window) of windows that have nothing to do with each other."""
     steps, n = signs.shape
-    scores = label_scores(w, signs).transpose(2, 0, 1).reshape(steps * n, -1)
+    scores = label_scores(w, signs).transpose(1, 0, 2).reshape(steps * n, -1)
     return best_labels(w["moves"], scores, np.full(n, steps)).reshape(n, steps).T
 
 
@@ -342,7 +342,7 @@ def character_scores(w: dict[str, np.ndarray], signs: np.ndarray) -> np.ndarray:
     for k in range(0, n, LANES):
         some = np.arange(k, min(n, k + LANES))
         each = label_scores(w, padded[some * STEP + np.arange(WINDOW)[:, None]]) * weight[:, None, None]
-        each = each.transpose(2, 0, 1)
+        each = each.transpose(1, 0, 2)
         scores[some] += each[:, :STEP]
         scores[some + 1, :OVERLAP] += each[:, STEP:]
     return scores.reshape(-1, len(LABELS))[: len(signs)]
@@ -357,7 +357,7 @@ def joint_labels(moves: np.ndarray, scores: np.ndarray, between: np.ndarray) ->
     """
     none, stay = float(moves[0, 0]), float(moves[1:, 1:].max())
     toll = stay + none - float(moves[0, 1:].max()) - float(moves[1:, 0].max())
-    won = (scores[:, 1:].max(axis=1) - scores[:, 0]).astype(float) + stay - none
+    won = (functools.reduce(np.maximum, scores.T[1:]) - scores[:, 0]).astype(float) + stay - none
     won[between] = -1000
     sums = np.cumsum(won)
     best = np.maximum.accumulate(sums[::-1])[::-1] - np.minimum.accumulate(np.append(0, sums[:-1]))
