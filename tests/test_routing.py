@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same_rows
+from thermowatch.operators import routing as rt
 from thermowatch.plans import detectors, detectors_sql, routing, routing_sql
 
 CASES = [
@@ -30,3 +31,18 @@ def test_matches_reference(spark, medium_dir, query, sql):
 def test_matches_reference_on_odd_tables(spark, query, sql):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert assert_same_rows(query(spark, odd), odd, sql) > 0
+
+
+def test_stored_changes_reach_the_same_subscriptions(spark):
+    changes = [(k, 0, "t", "/a", name) for k, name in enumerate(["R1", "R1", "R12", "x", None, "R1"])]
+    changes.append((9, 0, "other", "/a", "R1"))
+    entities = spark.createDataFrame(changes, "seq long, pos int, service string, service_path string, entity_id string")
+    rules = spark.createDataFrame(
+        [("t", "/a", "s1", "u", ["^R1$", "2"], None), ("t", "/a", "s2", "u", ["R"], ["temperature"])],
+        "service string, service_path string, sub_id string, url string, id_patterns array<string>, attrs array<string>",
+    )
+    one, two = rt.route_subscriptions(entities, rules), rt.route_stored(entities, rules)
+    assert one.columns == two.columns
+    assert sorted(one.collect(), key=str) == sorted(two.collect(), key=str)
+    assert two.count() == 8
+    assert rt.route_stored(entities.limit(0), rules).count() == 0

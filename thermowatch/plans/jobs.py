@@ -384,10 +384,9 @@ def subscription_routing_job(
         sb.load_subscriptions(read_table(spark, tables_dir, "subscription_docs")),
         f"{out}/subscriptions",
     )
-    entities = nt.entities_from_raw(read_table(spark, tables_dir, "notifications")).dropDuplicates(
-        ["seq", "pos"]
-    )
-    deliveries = rt.routed_attribute_rows(rt.route_subscriptions(entities, rules))
+    entities = nt.entities_from_raw(read_table(spark, tables_dir, "notifications"))
+    entities = write_read(entities.dropDuplicates(["seq", "pos"]), f"{out}/entities")
+    deliveries = rt.routed_attribute_rows(rt.route_stored(entities, rules))
     overwrite_partitions(deliveries, f"{out}/deliveries", ["sub_id"])
     return spark.read.schema(deliveries.schema).parquet(f"{out}/deliveries").select(
         "seq", "pos", "sub_id", "ts", "service", "service_path", "entity_id", "attr_name",
