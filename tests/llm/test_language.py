@@ -28,6 +28,15 @@ def test_learned_languages_are_found_in_new_texts(spark):
     assert 0.65 < by_id[903] < 0.78 and by_id[900] == 0 and all(0 <= s <= 1 for s in by_id.values())
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    words = [chr(0x4E00 + i) * 3 for i in range(50)]
+    rows = [(i, "zz", "lorem") for i in range(9000)] + [(9000 + i, "zz", w) for i, w in enumerate(words)]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    bins, starts = language._trigrams(words)
+    unseen = model.grams[:-1].min()
+    assert (model.grams[bins[starts]] > unseen).all()
+
+
 def test_pipeline_form_keeps_rows_as_they_are(spark):
     rng = random.Random(10)
     rows = [(i, text(rng, "aa"), "aa", "x") for i in range(20)] + [(50, "123", "aa", "y"), (51, None, None, None)]
