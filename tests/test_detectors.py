@@ -103,3 +103,8 @@ def test_alert_episodes_pair_with_alerts(spark, small_dir):
         ["service", "service_path", "entity_id", "cleared_at", "ended_by"],
     )
     assert closed.count() == episodes.where("cleared_at IS NOT NULL").count()
+
+
+def test_detectors_share_one_parse_of_the_notifications(spark, small_dir):
+    for query in (detectors.alert_messages, reports.open_alert_state):
+        assert not [f for f in query(spark, small_dir).inputFiles() if small_dir in f]
