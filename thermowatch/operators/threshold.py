@@ -60,7 +60,7 @@ def with_bands(
         F.col("band"),
         "prev_band",
         time_segment("ts", segment_seconds),
-        distinct_on=["seq", "pos"] if drop_copies else None,
+        drop_copies=drop_copies,
     )
     return carried.withColumn("prev_band", F.coalesce(F.col("prev_band"), F.lit("normal")))
 
