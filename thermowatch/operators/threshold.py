@@ -9,16 +9,16 @@ from the band of the key's previous reading in order ``(ts, seq, pos)``:
   only these);
 - hot to normal: ``fire_cleared``; cold to normal: ``cold_cleared``.
 
-The previous band comes from ``functions.ordered.carry``, so a sensor that
+The previous band comes from ``functions.ordered.carry_where``, so a sensor that
 sends a large share of all readings is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermowatch.functions.ordered import DEFAULT_SEGMENT_SECONDS, carry, time_segment
+from thermowatch.functions.ordered import DEFAULT_SEGMENT_SECONDS, carry_where, time_segment
 from thermowatch.operators.alerts import alerts_only
 
 KEY = ["service", "service_path", "entity_id"]
@@ -44,25 +44,57 @@ def band_change_kind(prev_band: Column, cur_band: Column) -> Column:
     )
 
 
-def with_bands(
+def band_stretches(
     readings: DataFrame,
     low: float = 15.0,
     high: float = 60.0,
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
-    drop_copies: bool = False,
 ) -> DataFrame:
-    """Readings with ``band`` and ``prev_band`` (normal before the first)."""
-    banded = readings.withColumn("band", band(F.col("value"), low, high))
-    carried = carry(
-        banded,
-        KEY,
-        ORDER,
-        F.col("band"),
-        "prev_band",
-        time_segment("ts", segment_seconds),
-        drop_copies=drop_copies,
+    """Readings of a key that follow each other in one band and one time segment, as one row.
+
+    ``ts, seq, pos`` are those of the first reading. Repeated deliveries of a reading count once.
+    ``number`` counts the stretches of a key in the ``segment``.
+    """
+    by_key = ["segment", *reversed(KEY)]
+    w = Window.partitionBy(*by_key).orderBy(*ORDER)
+    banded = readings.select(
+        *KEY,
+        *ORDER,
+        "value",
+        band(F.col("value"), low, high).alias("band"),
+        time_segment("ts", segment_seconds).alias("segment"),
     )
-    return carried.withColumn("prev_band", F.coalesce(F.col("prev_band"), F.lit("normal")))
+    marked = banded.withColumn("_before", F.lag(F.struct("band", *ORDER)).over(w))
+    begins = F.col("_before").isNull() | (F.col("_before.band") != F.col("band"))
+    again = F.coalesce(F.struct("_before.ts", "_before.seq", "_before.pos") == F.struct(*ORDER), F.lit(False))
+    marked = marked.select(*banded.columns, begins.alias("begins"), again.alias("again"))
+    numbered = marked.withColumn("number", F.count(F.when(F.col("begins"), 1)).over(w))
+    return numbered.groupBy(*by_key, "number", "band").agg(
+        *[F.max(F.when(F.col("begins"), F.col(c))).alias(c) for c in ORDER],
+        F.count(F.when(~F.col("again"), 1)).alias("readings"),
+        F.max("value").alias("max_value"),
+        F.min("value").alias("min_value"),
+        F.max("ts").alias("last_reading_at"),
+    )
+
+
+def with_run_start(stretches: DataFrame) -> DataFrame:
+    """Add ``run_start``, the ``(ts, seq, pos)`` at which the key entered the band of a stretch.
+
+    It is null while the key has been in the normal band from its first reading on. Only the
+    first stretch of a segment can continue one from before, which is the last of its segment.
+    So just the first and the last ones are brought together by key.
+    """
+    by_key = ["segment", *reversed(KEY)]
+    w = Window.partitionBy(*by_key).orderBy("number")
+    placed = stretches.withColumn("_band", F.lag("band").over(w)).withColumn("_next", F.lead("number").over(w))
+    at_edge = F.col("_band").isNull() | F.col("_next").isNull()
+    placed = placed.withColumn("segment", F.when(~at_edge, F.col("segment")))
+    edges = Window.partitionBy(*by_key).orderBy(*ORDER)
+    before = F.coalesce("_band", F.lag("band").over(edges), F.lit("normal"))
+    placed = placed.withColumn("_start", F.when(F.col("band") != before, F.struct(*ORDER)))
+    so_far = edges.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.withColumn("run_start", F.last("_start", ignorenulls=True).over(so_far))
 
 
 def threshold_alerts(
@@ -70,15 +102,24 @@ def threshold_alerts(
     low: float = 15.0,
     high: float = 60.0,
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
-    drop_copies: bool = False,
 ) -> DataFrame:
     """One alert per reading whose band differs from the key's previous band.
 
     Columns: ``service, service_path, entity_id, ts, seq, detector, kind,
-    raw_value``. ``drop_copies`` removes repeated deliveries of a reading
-    (same ``seq`` and ``pos``) in the same shuffle as the detector.
+    raw_value``. Repeated deliveries of a reading may be among the readings: a
+    copy follows its like, so it never changes the band.
     """
-    banded = with_bands(readings, low, high, segment_seconds, drop_copies)
+    banded = readings.select(*ORDER, *KEY, "raw_value", band(F.col("value"), low, high).alias("band"))
+    before = F.coalesce(F.col("prev_band"), F.lit("normal"))
+    banded = carry_where(
+        banded,
+        KEY,
+        ORDER,
+        F.col("band"),
+        "prev_band",
+        time_segment("ts", segment_seconds),
+        keep=F.col("band") != before,
+    ).withColumn("prev_band", before)
     kind = band_change_kind(F.col("prev_band"), F.col("band"))
     judged = banded.select(
         *KEY,
@@ -110,7 +151,6 @@ def band_episodes(
     low: float = 15.0,
     high: float = 60.0,
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
-    drop_copies: bool = False,
 ) -> DataFrame:
     """One row per fire or freeze: a maximal run of a sensor's readings in the hot
     or the cold band.
@@ -123,32 +163,21 @@ def band_episodes(
     of a fire and the lowest of a freeze; ``duration_seconds`` runs from the
     start to the clearing.
 
-    Run starts are carried forward over the readings and the run statistics
-    are algebraic, so a sensor stuck in one band for a long time is summed
-    map-side on many tasks. Each run's end is the next run's start, carried
-    back over the much smaller table of runs.
+    The readings are sorted once, to sum what follows each other in a band within a
+    time segment. A sensor stuck in one band for a long time is thus summed on many
+    tasks. Each run's end is the next run's start, carried back over the much smaller
+    table of runs.
     """
-    banded = with_bands(readings, low, high, segment_seconds, drop_copies)
-    order = F.struct(*[F.col(c) for c in ORDER])
-    marker = F.when(F.col("band") != F.col("prev_band"), order)
-    runs_of_rows = carry(
-        banded.withColumn("_marker", marker),
-        KEY,
-        ORDER,
-        F.col("_marker"),
-        "run_start",
-        time_segment("ts", segment_seconds),
-        inclusive=True,
-    )
+    stretches = with_run_start(band_stretches(readings, low, high, segment_seconds))
     runs = (
-        runs_of_rows.where(F.col("run_start").isNotNull())
+        stretches.where(F.col("run_start").isNotNull())
         .groupBy(*KEY, "run_start")
         .agg(
             F.max("band").alias("band"),
-            F.count(F.lit(1)).alias("readings"),
-            F.max("value").alias("max_value"),
-            F.min("value").alias("min_value"),
-            F.max("ts").alias("last_reading_at"),
+            F.sum("readings").alias("readings"),
+            F.max("max_value").alias("max_value"),
+            F.min("min_value").alias("min_value"),
+            F.max("last_reading_at").alias("last_reading_at"),
         )
         .select(
             *KEY,
@@ -163,16 +192,16 @@ def band_episodes(
         )
     )
     next_run = F.struct(F.col("started_at").alias("ts"), F.col("band").alias("band"))
-    linked = carry(
-        runs.withColumn("_next", next_run),
+    episodes = carry_where(
+        runs,
         KEY,
         ["started_at", "start_seq", "start_pos"],
-        F.col("_next"),
+        next_run,
         "next_run",
         time_segment("started_at", segment_seconds),
+        keep=F.col("band").isin("hot", "cold"),
         forward=True,
     )
-    episodes = linked.where(F.col("band").isin("hot", "cold"))
     cleared_at = F.col("next_run.ts")
     duration = (F.unix_micros(cleared_at) - F.unix_micros(F.col("started_at"))) / F.lit(1e6)
     return episodes.select(
