@@ -37,6 +37,14 @@ def test_windows_across_a_segment_hold_the_readings_of_both_sides(spark):
     ]
 
 
+def test_a_window_without_a_value_keeps_the_latch(spark):
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    deltas = [("s", "/", "R1", start + dt.timedelta(seconds=n), d, 0) for n, d in ((0, 4.0), (10, None), (20, 5.0))]
+    columns = "service string, service_path string, entity_id string, window_start timestamp, delta float, segment long"
+    df = spark.createDataFrame(deltas, columns).withColumn("window_end", F.col("window_start"))
+    assert [(r.ts.second, r.kind) for r in rise.rise_alerts(df).collect()] == [(0, "rising")]
+
+
 @pytest.mark.parametrize("query", ["rise_alerts", "alert_episodes"])
 def test_detectors_read_the_notifications_once(spark, small_dir, capsys, query):
     getattr(detectors, query)(spark, small_dir).explain()
