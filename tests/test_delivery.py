@@ -97,3 +97,13 @@ def test_rebuilt_notifications_equal_a_replay(spark, scratch_dir, folder):
         assert [r.service, r.service_path, r.entity_id] == entity
         assert r.ts.replace(tzinfo=None) == ts.replace(tzinfo=None)
         assert {k: (v.type, v.value) for k, v in r.attrs.items()} == attrs
+
+
+def test_each_log_is_decoded_once(spark, small_dir):
+    for query in (measures.measure_timeout_alerts,):
+        assert not any("measure_log" in f for f in query(spark, small_dir).inputFiles())
+
+
+def test_requests_are_not_decoded_again_by_filters(spark, small_dir, capsys):
+    measures.resolved_measure_updates(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("QUERY,i,") == 1

@@ -103,6 +103,7 @@ def measure_timeout_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     beats = updates.select(
         "seq", "ts", "service", "service_path", F.col("device_id").alias("entity_id"), F.lit(0).alias("pos")
     ).distinct()
+    beats = inputs.computed_once(beats, "device_beats") or beats
     alerts = timeout.timeout_alerts(heartbeats(beats)).withColumnRenamed("entity_id", "device_id")
     device = ["service", "service_path", "device_id"]
     named = alerts.join(_holding(spark, tables_dir).select(*device, "entity_id"), device)
