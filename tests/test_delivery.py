@@ -100,7 +100,7 @@ def test_rebuilt_notifications_equal_a_replay(spark, scratch_dir, folder):
 
 
 def test_each_log_is_decoded_once(spark, small_dir):
-    for query in (measures.measure_timeout_alerts,):
+    for query in (measures.measure_timeout_alerts, measures.measure_delivery_check):
         assert not any("measure_log" in f for f in query(spark, small_dir).inputFiles())
 
 

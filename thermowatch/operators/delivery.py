@@ -3,17 +3,17 @@
 A measured reading is confirmed when the same entity is notified with an equal
 value at the same time or up to ``seconds`` later. The only candidate that
 matters is the next notification of that value, so both kinds of reading are put
-in one order per entity and value, and each measured one looks ahead in it
-(``functions.ordered.carry``). A sensor that repeats one value for hours
-costs one look per reading and not one row per pair.
+in one order per entity and value, and each measured one looks ahead in it. This is
+done in time segments, each of which also gets the notifications shortly after its end.
+A sensor that repeats one value for hours costs one look per reading and not one row per pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermowatch.functions.ordered import carry, time_segment
+from thermowatch.functions.ordered import DEFAULT_SEGMENT_SECONDS
 from thermowatch.functions.time import utc_hour
 
 ENTITY = ["service", "service_path", "entity_id"]
@@ -31,16 +31,17 @@ def confirm_measures(measured: DataFrame, notified: DataFrame, seconds: int = 60
         return readings.select(*ENTITY, "ts", value, F.lit(is_measured).alias("measured"))
 
     both = side(measured, True).unionByName(side(notified, False))
+    width, time = F.lit(DEFAULT_SEGMENT_SECONDS * 1_000_000), F.unix_micros("ts")
+    own = F.floor(time / width)
+    # A notification can confirm measures of the segment before its own.
+    first = F.when(F.col("measured"), own).otherwise(F.floor((time - seconds * 1_000_000) / width))
+    dealt = both.withColumn("segment", F.explode(F.sequence(first, own)))
     # At equal times a notification comes after the measure, so that it can confirm it.
-    ahead = carry(
-        both.withColumn("_after", ~F.col("measured")),
-        [*ENTITY, "value"],
-        ["ts", "_after"],
-        F.when(~F.col("measured"), F.col("ts")),
-        "notified_at",
-        time_segment("ts"),
-        forward=True,
+    backwards = Window.partitionBy("segment", "value", *reversed(ENTITY)).orderBy(F.desc("ts"), "measured")
+    notified_at = F.last(F.when(~F.col("measured"), F.col("ts")), ignorenulls=True).over(
+        backwards.rowsBetween(Window.unboundedPreceding, -1)
     )
+    ahead = dealt.withColumn("notified_at", notified_at).where(F.col("segment") == own)
     in_time = F.unix_micros("notified_at") - F.unix_micros("ts") <= seconds * 1_000_000
     confirmed = F.col("measured") & F.coalesce(in_time, F.lit(False))
     return ahead.select(*ENTITY, "ts", "value", "measured", confirmed.alias("confirmed"))

@@ -115,5 +115,7 @@ def measure_delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = resolved_measure_updates(spark, tables_dir)
     usable = (F.col("attr_name") == "temperature") & reading_reason(F.col("attr_value")).isNull()
     measured = updates.where(usable).withColumn("value", F.col("attr_value").try_cast("float"))
+    measured = measured.select(*delivery.ENTITY, "ts", "value")
+    measured = inputs.computed_once(measured, "measured") or measured
     checked = delivery.confirm_measures(measured, inputs.readings(spark, tables_dir), seconds=60)
     return delivery.hourly_delivery(checked)
