@@ -11,6 +11,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duckdb_rows
 from thermowatch.operators import delivery
+from thermowatch.operators import rebuild as operator
 from thermowatch.plans import context_sql, measures, measures_sql, rebuild, routing_sql
 
 
@@ -107,3 +108,19 @@ def test_each_log_is_decoded_once(spark, small_dir):
 def test_requests_are_not_decoded_again_by_filters(spark, small_dir, capsys):
     measures.resolved_measure_updates(spark, small_dir).explain()
     assert capsys.readouterr().out.count("QUERY,i,") == 1
+
+
+def test_states_deal_writes_by_entity_alone(spark, capsys):
+    start = dt.datetime(2026, 3, 2, 11, 59)
+    written = [("a", 0, "1"), ("b", 1, "2"), ("a", 25, "3"), ("c", 26, None), ("b", 90, "4")]
+    writes = spark.createDataFrame(
+        [("measure", n, start + dt.timedelta(seconds=t), "s", "/", "R1", a, "T", v) for n, (a, t, v) in enumerate(written)],
+        "source string, seq long, ts timestamp, service string, service_path string, entity_id string, "
+        "attr_name string, attr_type string, attr_value string",
+    )
+    states = operator.states_after_writes(writes, segment_seconds=10)
+    states.explain()
+    dealt = [x for x in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in x]
+    assert dealt and not any("seq#" in x.split("hashpartitioning", 1)[1] for x in dealt)
+    found = {r.seq: {k: v.value for k, v in r.attrs.items()} for r in states.collect()}
+    assert found == {n: {a: v for a, _, v in written[: n + 1]} for n in range(len(written))}
