@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
+from thermowatch.functions.ordered import drop_copies
 from thermowatch.operators import routing as rt
 from thermowatch.plans import detectors, detectors_sql, routing, routing_sql
 
@@ -46,3 +48,28 @@ def test_stored_changes_reach_the_same_subscriptions(spark):
     assert sorted(one.collect(), key=str) == sorted(two.collect(), key=str)
     assert two.count() == 8
     assert rt.route_stored(entities.limit(0), rules).count() == 0
+
+
+def test_changes_are_neither_sorted_nor_filtered_as_maps(spark, capsys):
+    attrs = {"temperature": ("Float", "20.5"), "note": ("Text", "ok")}
+    entities = spark.createDataFrame(
+        [(1, 0, "t", "/a", "R1", attrs), (1, 0, "t", "/a", "R1", attrs), (2, 0, "t", "/a", "R1", {}), (3, 0, "t", "/a", "R1", None)],
+        "seq long, pos int, service string, service_path string, entity_id string, attrs map<string, struct<type: string, value: string>>",
+    ).withColumn("ts", F.timestamp_seconds(F.lit(0)))
+    rules = spark.createDataFrame(
+        [("t", "/a", "all", "u", ["R"], None), ("t", "/a", "one", "u", ["R"], ["temperature", None]), ("t", "/a", "none", "u", ["R"], [])],
+        "service string, service_path string, sub_id string, url string, id_patterns array<string>, attrs array<string>",
+    )
+    distinct = drop_copies(entities, ["seq", "pos"])
+    assert distinct.schema["attrs"].dataType == entities.schema["attrs"].dataType
+    assert sorted((r.seq, None if r.attrs is None else len(r.attrs)) for r in distinct.collect()) == [(1, 2), (2, 0), (3, None)]
+    rows = rt.routed_attribute_rows(rt.route_subscriptions(distinct, rules))
+    assert sorted((r.sub_id, r.attr_name, r.attr_value) for r in rows.collect()) == [
+        ("all", "note", "ok"),
+        ("all", "temperature", "20.5"),
+        ("one", "temperature", "20.5"),
+    ]
+    capsys.readouterr()
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "SortAggregate" not in plan and "map_filter" not in plan

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from thermowatch.functions.text import keep_number_text
+from thermowatch.functions.text import _BARE_VALUE_NUMBER, keep_number_text
 from thermowatch.sources.notifications import attribute_rows, entities_from_raw
 
 # Made-up bodies, not real traffic: bare numbers, an escaped key inside a
@@ -29,6 +29,11 @@ def test_keep_number_text(spark, body, expected):
     assert df.select(keep_number_text(F.col("body"))).first()[0] == expected
 
 
+def test_the_matcher_can_skip_ahead_to_the_key():
+    # Java only does so for a literal text that the pattern begins with, not for one in a group.
+    assert _BARE_VALUE_NUMBER.startswith('"value"')
+
+
 def test_parsed_value_keeps_written_text(spark):
     df = spark.createDataFrame([('{"value": 9.40}',)], "body string")
     parsed = df.select(F.from_json(keep_number_text(F.col("body")), "struct<value:string>"))
